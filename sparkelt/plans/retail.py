@@ -235,3 +235,42 @@ def summary_refresh(spark: SparkSession, data_dir: str, built_at: int = 300, unt
     fresh = refresh(spark.read.parquet(first), log.snapshot(until), log.net_changes(built_at, until), STORE_SUMMARY)
     fresh.write.parquet(second)
     return spark.read.parquet(second)
+
+
+# ---- streams ---------------------------------------------------------------------------------------
+
+def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the whole log as a stream and append each new plain insert, typed and joined to its
+    store, to the enriched target once."""
+    from ..streaming.batches import read_all
+    from ..streaming.changes import enrich_inserts, log_stream
+    ws = new_workspace(spark, "retail_stream_enrich")
+    st = stores(spark, data_dir)
+    log = log_stream(spark, data_dir, "retail_changes.parquet")
+    target = table_path(ws, "retail_enriched")
+    q = enrich_inserts(spark, log, lambda df: enrich(df, st), target, table_path(ws, "_checkpoint"))
+    q.awaitTermination()
+    return read_all(spark, target).select(*ENRICHED)
+
+
+def apply_enriched(state: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Merge enriched net changes (with ``_action``/``_is_update``) into an enriched state."""
+    source = collapse_changes(changes)
+    if state is None:
+        return source.where("_has_new").select(*ENRICHED)
+    return merge(state.select(*ENRICHED), source, ["_row_id"], APPLY_ALL)
+
+
+CONSUMER_RUNS = (("A", 1, 100), ("A", 2, 250), ("A", 3, 480), ("B", 1, 480))
+
+
+def stream_consume(spark: SparkSession, data_dir: str, runs=CONSUMER_RUNS) -> DataFrame:
+    """Two consumers over one log, each advancing only its own position after its sink write."""
+    from ..streaming.batches import read_all
+    from ..streaming.changes import consume
+    log = change_log(spark, data_dir).frame
+    ws = new_workspace(spark, "retail_stream_consume")
+    sink, positions = table_path(ws, "sink"), table_path(ws, "positions")
+    for consumer, run, until in runs:
+        consume(spark, log, consumer, run, until, sink, positions)
+    return read_all(spark, sink).select("consumer", F.col("run").cast("int").alias("run"), *ch.CHANGE_COLUMNS, *PAYLOAD)
