@@ -163,14 +163,16 @@ def collapse_changes(changes: DataFrame) -> DataFrame:
             .select("_row_id", *[F.col(f"_new.{c}").alias(c) for c in cols], F.col("_new").isNotNull().alias("_has_new")))
 
 
-APPLY_ALL = [When(True, "delete", condition=~F.col("s._has_new")), When(True, "update"),
-             When(False, "insert", condition=F.col("s._has_new"))]
+def apply_all_clauses() -> list[When]:
+    """Delete rows whose last change removed them, update the rest, insert new row identities."""
+    return [When(True, "delete", condition=~F.col("s._has_new")), When(True, "update"),
+            When(False, "insert", condition=F.col("s._has_new"))]
 
 
 def apply_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply inserts, updates and deletes in one merge keyed on row identity; the target is written."""
     target, changes = _enriched_parts(spark, data_dir)
-    merged = merge(target, collapse_changes(changes), ["_row_id"], APPLY_ALL)
+    merged = merge(target, collapse_changes(changes), ["_row_id"], apply_all_clauses())
     path = table_path(new_workspace(spark, "retail_apply_all"), "retail_enriched")
     merged.write.parquet(path)
     return spark.read.parquet(path)
@@ -258,7 +260,7 @@ def apply_enriched(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     source = collapse_changes(changes)
     if state is None:
         return source.where("_has_new").select(*ENRICHED)
-    return merge(state.select(*ENRICHED), source, ["_row_id"], APPLY_ALL)
+    return merge(state.select(*ENRICHED), source, ["_row_id"], apply_all_clauses())
 
 
 CONSUMER_RUNS = (("A", 1, 100), ("A", 2, 250), ("A", 3, 480), ("B", 1, 480))
