@@ -22,6 +22,7 @@ from ..sources.sinks import read_csv_export, unload_csv
 from ..sources.stage import csv_files
 from ..tables import read_table
 from ..workspace import new_workspace, table_path
+from . import sqltext
 from .common import Stage, empty_like, ledger, load_target, stage
 
 ORDERS_FOLDER = "stage/landing/orders/"
@@ -214,3 +215,75 @@ def select_stage_files(spark: SparkSession, data_dir: str, folder: str = ORDERS_
     """Staged files a load would read: under ``folder``, remainder matching ``pattern`` whole."""
     from ..sources.stage import select_files
     return select_files(read_table(spark, data_dir, "stage_files"), folder, pattern)
+
+
+# ---- reference SQL ------------------------------------------------------------------------------
+
+_FIELDS = [(f.name, f.type, f.max_length) for f in ORDERS.fields]
+_TOKENS = ORDERS_CSV.null_if
+_ROWS = "file_path, row_number, order_id, amount, profit, quantity, category, subcategory"
+
+
+def _orders_with(chosen: str = "pending", **checked) -> str:
+    return (f"WITH files AS ({sqltext.staged_files_sql(ORDERS_FOLDER)}),\n"
+            f"pending AS ({sqltext.pending_sql('files', TABLE_NAME)}),\n"
+            f"{sqltext.checked_sql(chosen, _FIELDS, _TOKENS, **checked)}")
+
+
+PENDING_ORDER_FILES_SQL = (f"WITH files AS ({sqltext.staged_files_sql(ORDERS_FOLDER)})\n"
+                           f"{sqltext.pending_sql('files', TABLE_NAME)}")
+BULK_LOAD_SQL = _orders_with() + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL"
+REJECTS_SQL = _orders_with() + ("\nSELECT file_path, row_number, column_name, error_code, rec AS rejected_record "
+                                "FROM checked WHERE error_code IS NOT NULL")
+LOAD_REPORT_SQL = _orders_with() + ",\n" + sqltext.report_sql("pending") + "\n" + sqltext.report_select()
+FAILED_FILES_SQL = (f"SELECT file_path, status, rows_parsed, rows_loaded, error_count, first_error "
+                    f"FROM ({LOAD_REPORT_SQL}) WHERE error_count > 0")
+LOAD_ABORT_SQL = (_orders_with() + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL "
+                  "AND NOT EXISTS (SELECT 1 FROM checked WHERE error_code IS NOT NULL)")
+
+
+def _skip_sql(condition: str) -> str:
+    return (_orders_with() + ",\n" + sqltext.report_sql("pending", condition)
+            + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL "
+              "AND file_path IN (SELECT file_path FROM report WHERE NOT skipped)")
+
+
+LOAD_SKIP_FILE_SQL = _skip_sql("error_count > 0")
+LOAD_SKIP_FILE_COUNT_SQL = _skip_sql("error_count > 2")
+LOAD_SKIP_FILE_PERCENT_SQL = _skip_sql("100 * error_count > 0.5 * rows_parsed")
+VALIDATE_ERRORS_SQL = REJECTS_SQL
+VALIDATE_ROWS_SQL = BULK_LOAD_SQL + " ORDER BY file_path, row_number LIMIT 5"
+SIZE_LIMITED_LOAD_SQL = (
+    f"WITH files AS ({sqltext.staged_files_sql(ORDERS_FOLDER)}),\n"
+    f"pending AS ({sqltext.pending_sql('files', TABLE_NAME)}),\n"
+    "taken AS (SELECT * FROM (SELECT *, coalesce(sum(file_size) OVER (ORDER BY file_path ROWS BETWEEN "
+    "UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM pending) WHERE before <= 20000),\n"
+    f"{sqltext.checked_sql('taken', _FIELDS, _TOKENS)}\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL")
+TRUNCATE_LOAD_SQL = _orders_with(truncate=True) + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL"
+FORCE_RELOAD_SQL = _orders_with("files") + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL"
+SPLIT_REJECTS_SQL = (_orders_with() + ",\nbad AS (SELECT file_path, row_number, error_code, rec FROM checked "
+                     "WHERE error_code IS NOT NULL),\n"
+                     "bad_split AS (SELECT file_path, row_number, error_code, "
+                     + sqltext.UNQUOTE.replace("raw", sqltext.SPLIT) + " AS uq FROM bad)\n"
+                     "SELECT file_path, row_number, error_code, uq[1] AS f1, uq[2] AS f2, uq[3] AS f3, "
+                     "uq[4] AS f4, uq[5] AS f5, uq[6] AS f6 FROM bad_split")
+LOAD_TRANSFORM_SQL = (_orders_with() + "\nSELECT file_path, row_number, order_id, amount, profit, "
+                      "CASE WHEN profit < 0 THEN 'not profitable' ELSE 'profitable' END AS profitable_flag, "
+                      "substr(category, 1, 5) AS category_substring FROM checked WHERE error_code IS NULL")
+COLUMN_SUBSET_LOAD_SQL = (_orders_with(loaded=2, n_fields=6) + f"\nSELECT {_ROWS}, 'NEW' AS load_status "
+                          "FROM checked WHERE error_code IS NULL")
+AUTOINCREMENT_LOAD_SQL = (
+    _orders_with() + ",\nordered AS (SELECT c.*, p.modified_at < TIMESTAMP '2024-07-01 00:00:00' AS first_load "
+    "FROM checked c JOIN pending p USING (file_path) WHERE c.error_code IS NULL)\n"
+    "SELECT row_number() OVER (ORDER BY NOT first_load, file_path, row_number) AS seq, file_path, row_number, "
+    "order_id, amount FROM ordered")
+UNLOAD_CSV_SQL = (_orders_with("files") + "\nSELECT order_id, amount, profit, quantity, category, subcategory "
+                  "FROM checked WHERE error_code IS NULL")
+BLOCK_SAMPLE_SQL = (
+    f"WITH files AS ({sqltext.staged_files_sql(ORDERS_FOLDER)}),\n"
+    "chosen AS (SELECT * FROM files WHERE ('0x' || substr(md5('23' || chr(1) || file_path), 1, 8))::BIGINT "
+    "/ 4294967296.0 < 0.1),\n"
+    f"{sqltext.checked_sql('chosen', _FIELDS, _TOKENS)}\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL")
+SELECT_STAGE_FILES_SQL = ("SELECT file_path, file_name, file_size, modified_at FROM stage_files WHERE "
+                          f"starts_with(file_path, '{ORDERS_FOLDER}') AND "
+                          f"regexp_full_match(substr(file_path, {len(ORDERS_FOLDER) + 1}), '.*[.]csv')")
