@@ -108,6 +108,17 @@ def net_changes(log: DataFrame, after, until, payload: Sequence[str] | None = No
     return change_rows(pairs, "_old", "_new", payload)
 
 
+def final_images(log: DataFrame, after, until, payload: Sequence[str] | None = None) -> DataFrame:
+    """Per row identity changed in ``after < v <= until``: ``_new``, its image after the range
+    (null when its last event is a DELETE). Applying these by row identity moves any state at
+    ``after`` to the state at ``until`` without trusting the DELETE images."""
+    payload = list(payload or payload_of(log))
+    v = F.col("_version")
+    events = log.where((v > _lit_or_col(after)) & (v <= _lit_or_col(until)))
+    last = events.groupBy("_row_id").agg(F.max_by(_image(payload), event_order()).alias("_last"))
+    return last.select("_row_id", _kept(payload, "_last", INSERT).alias("_new"))
+
+
 def diff(old: DataFrame, new: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Change rows that turn snapshot ``old`` into snapshot ``new`` (full outer join on row id)."""
     o = old.select("_row_id", F.struct(*payload).alias("_old"))

@@ -95,9 +95,8 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def retail_target() -> DataFrame:
         st = retail.stores(spark, data_dir)
-        changes = retail.enrich(log_rows.net_changes(0, last), st, keep=("_action", "_is_update"))
         path = table_path(ws, "retail_enriched")
-        retail.apply_enriched(None, changes).write.parquet(path)
+        retail.apply_events(st)(None, log_rows.frame.where(F.col("_version") <= last)).write.parquet(path)
         return spark.read.parquet(path)
 
     def store_summary() -> DataFrame:

@@ -155,12 +155,16 @@ def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(target, gone, ["_row_id"], [When(True, "delete")])
 
 
-def collapse_changes(changes: DataFrame) -> DataFrame:
-    """One source row per row identity: its new image (if any) and whether one exists."""
-    cols = [c for c in changes.columns if c not in ("_row_id", "_action", "_is_update")]
-    new = F.max(F.when(F.col("_action") == ch.INSERT, F.struct(*cols))).alias("_new")
-    return (changes.groupBy("_row_id").agg(new)
-            .select("_row_id", *[F.col(f"_new.{c}").alias(c) for c in cols], F.col("_new").isNotNull().alias("_has_new")))
+def enrich_final(images: DataFrame, store_sites: DataFrame) -> DataFrame:
+    """Typed, enriched final images (``final_images``) as merge source rows: ``_has_new`` is false
+    when the row was deleted or its new image has no store, so the row leaves the target."""
+    n = F.col("_new")
+    typed = images.select("_row_id", n.isNotNull().alias("_present"), to_bigint(n["id"]).alias("id"), n["product"].alias("product"),
+                          to_decimal0(n["price"]).alias("price"), to_bigint(n["amount"]).alias("amount"),
+                          to_bigint(n["store_id"]).alias("store_id"))
+    marked = store_sites.withColumn("_store", F.lit(True))
+    joined = typed.join(marked, "store_id", "left")
+    return joined.select(*ENRICHED, (F.col("_present") & F.col("_store").isNotNull()).alias("_has_new"))
 
 
 def apply_all_clauses() -> list[When]:
@@ -169,10 +173,12 @@ def apply_all_clauses() -> list[When]:
             When(False, "insert", condition=F.col("s._has_new"))]
 
 
-def apply_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_all(spark: SparkSession, data_dir: str, after: int = 200, until: int = 480) -> DataFrame:
     """Apply inserts, updates and deletes in one merge keyed on row identity; the target is written."""
-    target, changes = _enriched_parts(spark, data_dir)
-    merged = merge(target, collapse_changes(changes), ["_row_id"], apply_all_clauses())
+    log, st = change_log(spark, data_dir), stores(spark, data_dir)
+    target = enrich(log.snapshot(after), st)
+    source = enrich_final(ch.final_images(log.frame, after, until, PAYLOAD), st)
+    merged = merge(target, source, ["_row_id"], apply_all_clauses())
     path = table_path(new_workspace(spark, "retail_apply_all"), "retail_enriched")
     merged.write.parquet(path)
     return spark.read.parquet(path)
@@ -255,12 +261,14 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_all(spark, target).select(*ENRICHED)
 
 
-def apply_enriched(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Merge enriched net changes (with ``_action``/``_is_update``) into an enriched state."""
-    source = collapse_changes(changes)
-    if state is None:
-        return source.where("_has_new").select(*ENRICHED)
-    return merge(state.select(*ENRICHED), source, ["_row_id"], apply_all_clauses())
+def apply_events(store_sites: DataFrame):
+    """A function merging a batch of log events into an enriched state (or building it)."""
+    def apply(state: DataFrame | None, events: DataFrame) -> DataFrame:
+        source = enrich_final(ch.final_images(events, F.lit(-1), F.lit((1 << 62)), PAYLOAD), store_sites)
+        if state is None:
+            return source.where("_has_new").select(*ENRICHED)
+        return merge(state.select(*ENRICHED), source, ["_row_id"], apply_all_clauses())
+    return apply
 
 
 CONSUMER_RUNS = (("A", 1, 100), ("A", 2, 250), ("A", 3, 480), ("B", 1, 480))
@@ -276,3 +284,113 @@ def stream_consume(spark: SparkSession, data_dir: str, runs=CONSUMER_RUNS) -> Da
     for consumer, run, until in runs:
         consume(spark, log, consumer, run, until, sink, positions)
     return read_all(spark, sink).select("consumer", F.col("run").cast("int").alias("run"), *ch.CHANGE_COLUMNS, *PAYLOAD)
+
+
+# ---- reference SQL ------------------------------------------------------------------------------
+
+_P = ", ".join(PAYLOAD)
+_AR = "CASE WHEN _action = 'DELETE' THEN 0 ELSE 1 END"
+_INT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+_DEC = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        "THEN CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38,12)), 0) AS DECIMAL(38,0)) END")
+
+
+def snap_sql(v: str) -> str:
+    """The staging state after version ``v`` (an SQL expression)."""
+    return (f"(SELECT _row_id, {_P} FROM (SELECT * FROM retail_changes WHERE _version <= {v} "
+            f"QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _version DESC, {_AR} DESC) = 1) "
+            "WHERE _action = 'INSERT')")
+
+
+def net_sql(a: str, b: str) -> str:
+    """Net change rows between versions ``a`` (exclusive) and ``b`` (inclusive)."""
+    old = ", ".join(f"f.{c} AS o_{c}" for c in PAYLOAD)
+    new = ", ".join(f"l.{c} AS n_{c}" for c in PAYLOAD)
+    same = " AND ".join(f"o_{c} IS NOT DISTINCT FROM n_{c}" for c in PAYLOAD)
+    rng = f"SELECT * FROM retail_changes WHERE _version > {a} AND _version <= {b}"
+    pairs = (f"SELECT f._row_id, f._action = 'DELETE' AS has_old, l._action = 'INSERT' AS has_new, {old}, {new} FROM "
+             f"({rng} QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _version, {_AR}) = 1) f JOIN "
+             f"({rng} QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _version DESC, {_AR} DESC) = 1) l "
+             "USING (_row_id)")
+    keep = f"NOT (has_old AND has_new AND {same})"
+    return (f"(SELECT _row_id, 'DELETE' AS _action, has_old AND has_new AS _is_update, "
+            + ", ".join(f"o_{c} AS {c}" for c in PAYLOAD) + f" FROM ({pairs}) WHERE has_old AND {keep} "
+            f"UNION ALL SELECT _row_id, 'INSERT' AS _action, has_old AND has_new AS _is_update, "
+            + ", ".join(f"n_{c} AS {c}" for c in PAYLOAD) + f" FROM ({pairs}) WHERE has_new AND {keep})")
+
+
+def enriched_sql(rel: str, keep: str = "") -> str:
+    """Typed rows of ``rel`` joined to their store; ``keep`` lists extra columns to carry."""
+    extra = f"{keep}, " if keep else ""
+    return (f"(SELECT s._row_id, {extra}{_INT.format(c='s.id')} AS id, s.product, {_DEC.format(c='s.price')} AS price, "
+            f"{_INT.format(c='s.amount')} AS amount, st.store_id, st.location, st.employees FROM {rel} s "
+            f"JOIN store_sites st ON st.store_id = {_INT.format(c='s.store_id')})")
+
+
+def _version_at(ts: str, op: str = "<=") -> str:
+    return f"(SELECT coalesce(max(_version), 0) FROM retail_changes WHERE _commit_ts {op} {ts})"
+
+
+_LAST = "(SELECT max(_version) FROM retail_changes)"
+NET_CHANGES_SQL = f"SELECT * FROM {net_sql('200', '480')}"
+APPEND_ONLY_CHANGES_SQL = (f"SELECT _row_id, _action, _is_update, {_P} FROM retail_changes WHERE _version > 200 "
+                           "AND _version <= 480 AND _action = 'INSERT' AND NOT _is_update "
+                           "QUALIFY row_number() OVER (PARTITION BY _row_id, _version, _action) = 1")
+CHANGES_SINCE_SQL = f"SELECT * FROM {net_sql(_version_at(chr(39) + '2024-07-01 00:00:00' + chr(39) + '::TIMESTAMP'), _LAST)}"
+AS_OF_OFFSET_SQL = (f"SELECT * FROM {snap_sql(_version_at('TIMESTAMP ' + chr(39) + '2025-01-01 00:00:00' + chr(39) + ' - INTERVAL 7776000 SECOND'))}")
+BEFORE_TIMESTAMP_SQL = f"SELECT * FROM {snap_sql(_version_at('TIMESTAMP ' + chr(39) + '2024-10-01 00:00:00' + chr(39), '<'))}"
+BEFORE_STATEMENT_SQL = (f"SELECT * FROM {snap_sql('(SELECT max(_version) - 1 FROM retail_changes WHERE _statement_id = (SELECT any_value(_statement_id) FROM retail_changes WHERE _version = 431))')}")
+UPDATE_ROWS_SQL = (f"SELECT _row_id, id, product, CASE WHEN trim(store_id) = '12' THEN '9.99' ELSE price END AS price, "
+                   f"amount, store_id FROM {snap_sql('480')}")
+DELETE_ROWS_SQL = (f"SELECT * FROM {snap_sql('480')} s WHERE s.store_id IS NULL OR EXISTS "
+                   f"(SELECT 1 FROM store_sites st WHERE st.store_id = {_INT.format(c='s.store_id')})")
+TRUNCATE_SQL = f"SELECT _row_id, 'DELETE' AS _action, FALSE AS _is_update, {_P} FROM {snap_sql('480')}"
+MERGE_UPSERT_SQL = (f"SELECT * FROM {snap_sql('480')} UNION ALL SELECT * FROM {snap_sql('200')} t "
+                    f"WHERE t._row_id NOT IN (SELECT _row_id FROM {snap_sql('480')})")
+MERGE_CONFLICTS_SQL = (f"SELECT id, t.n AS target_rows, s.n AS source_rows FROM "
+                       f"(SELECT id, count(*) AS n FROM {snap_sql('200')} WHERE id IS NOT NULL GROUP BY id) t JOIN "
+                       f"(SELECT id, count(*) AS n FROM {snap_sql('480')} WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2) s "
+                       "USING (id)")
+_COLS = ", ".join(ENRICHED)
+_TARGET = enriched_sql(snap_sql("200"))
+_CHANGES = enriched_sql(net_sql("200", "480"), "s._action, s._is_update")
+APPLY_UPDATES_SQL = (f"SELECT {_COLS} FROM {_TARGET} t WHERE t._row_id NOT IN (SELECT _row_id FROM {_CHANGES} "
+                     f"WHERE _action = 'INSERT' AND _is_update) UNION ALL SELECT {', '.join('c.' + c for c in ENRICHED)} "
+                     f"FROM {_CHANGES} c JOIN {_TARGET} t USING (_row_id) WHERE c._action = 'INSERT' AND c._is_update")
+APPLY_DELETES_SQL = (f"SELECT {_COLS} FROM {_TARGET} t WHERE t._row_id NOT IN (SELECT _row_id FROM {_CHANGES} "
+                     "WHERE _action = 'DELETE' AND NOT _is_update)")
+APPLY_ALL_SQL = f"SELECT {_COLS} FROM {enriched_sql(snap_sql('480'))}"
+STREAM_ENRICH_SQL = (f"SELECT {_COLS} FROM {enriched_sql('(SELECT * FROM retail_changes WHERE _action = ' + chr(39) + 'INSERT' + chr(39) + ' AND NOT _is_update QUALIFY row_number() OVER (PARTITION BY _row_id, _version, _action) = 1)')}")
+
+
+def _diff_sql(current: str, past: str, version: int) -> str:
+    cur, old = snap_sql(current), snap_sql(past)
+    same = " AND ".join(f"c.{c} IS NOT DISTINCT FROM p.{c}" for c in PAYLOAD)
+
+    def cols(alias: str) -> str:
+        return ", ".join(f"{alias}.{c}" for c in PAYLOAD)
+
+    return (f"SELECT p._row_id, {version} AS _version, 'INSERT' AS _action, FALSE AS _is_update, {cols('p')} FROM {old} p "
+            f"WHERE p._row_id NOT IN (SELECT _row_id FROM {cur}) "
+            f"UNION ALL SELECT c._row_id, {version}, 'DELETE', FALSE, {cols('c')} FROM {cur} c "
+            f"WHERE c._row_id NOT IN (SELECT _row_id FROM {old}) "
+            f"UNION ALL SELECT c._row_id, {version}, 'DELETE', TRUE, {cols('c')} FROM {cur} c JOIN {old} p USING (_row_id) "
+            f"WHERE NOT ({same}) "
+            f"UNION ALL SELECT p._row_id, {version}, 'INSERT', TRUE, {cols('p')} FROM {cur} c JOIN {old} p USING (_row_id) "
+            f"WHERE NOT ({same})")
+
+
+RESTORE_SQL = _diff_sql("480", "430", 481)
+BRANCH_SQL = (f"SELECT _row_id, id, product, price, '0' AS amount, store_id FROM {snap_sql('300')} "
+              "WHERE coalesce(trim(store_id) <> '7', TRUE)")
+_CUT = _version_at("TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY")
+RETENTION_SQL = (f"SELECT _row_id, {_CUT} AS _version, 'INSERT' AS _action, FALSE AS _is_update, {_P} FROM {snap_sql(_CUT)} "
+                 f"UNION ALL SELECT _row_id, _version, _action, _is_update, {_P} FROM retail_changes WHERE _version > {_CUT} "
+                 "QUALIFY row_number() OVER (PARTITION BY _row_id, _version, _action) = 1")
+SUMMARY_BUILD_SQL = (f"SELECT {_INT.format(c='store_id')} AS store_id, count(*) AS row_count, "
+                     f"sum({_INT.format(c='amount')}) AS amount_sum, min({_DEC.format(c='price')}) AS price_min, "
+                     f"max({_DEC.format(c='price')}) AS price_max FROM {snap_sql('480')} GROUP BY 1")
+SUMMARY_REFRESH_SQL = SUMMARY_BUILD_SQL
+STREAM_CONSUME_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS consumer, {r} AS run, * FROM {net_sql(str(a), str(b))}"
+    for c, r, a, b in (("A", 1, 0, 100), ("A", 2, 100, 250), ("A", 3, 250, 480), ("B", 1, 0, 480)))
