@@ -124,3 +124,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "started_at timestamp_ntz, finished_at timestamp_ntz")
     runs.write.parquet(table_path(ws, "run_log"))
     return spark.read.parquet(table_path(ws, "run_log"))
+
+
+INSERT_BOUND_ROW_SQL = ("SELECT max(id) + 1 AS id, 'Jane' AS first_name, DATE '2024-03-01' AS create_date FROM people_pii "
+                        "UNION ALL SELECT max(id) + 2, 'Jane', DATE '2024-03-02' FROM people_pii")
