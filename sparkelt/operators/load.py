@@ -62,6 +62,16 @@ class LoadResult:
     rows: DataFrame
     rejects: DataFrame
     report: DataFrame
+    checked: DataFrame | None = None
+    rebuild: Callable[[DataFrame], "LoadResult"] | None = None
+
+    def staged(self, path: str) -> "LoadResult":
+        """The same result re-derived from one stored copy of the parsed lines: writing rows,
+        rejects and report then reads that copy instead of parsing the raw text again."""
+        if self.checked is None or self.rebuild is None:
+            return self
+        self.checked.write.parquet(path)
+        return self.rebuild(self.checked.sparkSession.read.parquet(path))
 
 
 def pending_files(files: DataFrame, ledger: DataFrame, table_name: str,
@@ -144,6 +154,10 @@ def load(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvFormat =
     overlong text instead of rejecting it; ``transform`` derives columns from the typed rows.
     """
     checked = validate(lines, files, table, fmt, columns=columns, n_fields=n_fields, truncate=truncate)
+    return _outcome(checked, files, table, on_error, transform)
+
+
+def _outcome(checked: DataFrame, files: DataFrame, table: TableSpec, on_error, transform) -> LoadResult:
     counts = _file_counts(checked)
     files_cols = files.select("file_path", "file_size", "modified_at")
     report = (files_cols.join(counts, "file_path", "left")
@@ -166,7 +180,8 @@ def load(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvFormat =
     rejects = checked.where(F.col("_error_code").isNotNull()).select(
         "file_path", "row_number", F.col("_error_column").alias("column_name"),
         F.col("_error_code").alias("error_code"), F.col("_record").alias("rejected_record"))
-    return LoadResult(rows=rows, rejects=rejects, report=report.select(*REPORT_COLUMNS))
+    return LoadResult(rows=rows, rejects=rejects, report=report.select(*REPORT_COLUMNS), checked=checked,
+                      rebuild=lambda staged: _outcome(staged, files, table, on_error, transform))
 
 
 def check_abort(result: LoadResult) -> None:
@@ -218,11 +233,15 @@ class LoadTarget:
 def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger: DataFrame | None) -> DataFrame:
     """Write rows, rejects (tagged with the file's load id) and the report, then the ledger rows.
 
+    The parsed lines are stored once (and removed afterwards), so the raw text is parsed once.
     The ledger goes last: files count as loaded only once their rows are stored. Returns the new
     ledger rows as written.
     """
+    run = uuid.uuid4().hex
+    parsed = f"{target.table}_parsed/{run}"
+    result = result.staged(parsed)
     entries = ledger_entries(result.report, ledger, target.schema_name, target.table_name)
-    staged = f"{target.ledger}_staged/{uuid.uuid4().hex}"
+    staged = f"{target.ledger}_staged/{run}"
     entries.write.parquet(staged)
     entries = spark.read.parquet(staged)
     result.rows.write.mode("append").parquet(target.table)
@@ -231,4 +250,12 @@ def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger:
     (result.report.join(entries.select("file_path", "load_id"), "file_path", "left")
      .write.mode("append").parquet(target.reports))
     entries.write.mode("append").parquet(target.ledger)
+    _remove(spark, parsed)
     return entries
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this load wrote itself (its staged copy of the parsed lines)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)

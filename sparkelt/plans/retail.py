@@ -125,7 +125,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert SNAP(480) into SNAP(200) on row identity."""
     log = change_log(spark, data_dir)
     clauses = [When(True, "update"), When(False, "insert")]
-    return merge(log.snapshot(200), log.snapshot(480), ["_row_id"], clauses)
+    return merge(log.snapshot(200), log.snapshot(480), ["_row_id"], clauses, source_unique=True)
 
 
 def merge_conflicts_on_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +145,14 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the updates: matched rows take the new image and its store's attributes."""
     target, changes = _enriched_parts(spark, data_dir)
     new = changes.where((F.col("_action") == ch.INSERT) & F.col("_is_update")).drop("_action", "_is_update")
-    return merge(target, new, ["_row_id"], [When(True, "update")])
+    return merge(target, new, ["_row_id"], [When(True, "update")], source_unique=True)
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the true deletes (not the old halves of updates)."""
     target, changes = _enriched_parts(spark, data_dir)
     gone = changes.where((F.col("_action") == ch.DELETE) & ~F.col("_is_update")).drop("_action", "_is_update")
-    return merge(target, gone, ["_row_id"], [When(True, "delete")])
+    return merge(target, gone, ["_row_id"], [When(True, "delete")], source_unique=True)
 
 
 def enrich_final(images: DataFrame, store_sites: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def apply_all(spark: SparkSession, data_dir: str, after: int = 200, until: int =
     log, st = change_log(spark, data_dir), stores(spark, data_dir)
     target = enrich(log.snapshot(after), st)
     source = enrich_final(ch.final_images(log.frame, after, until, PAYLOAD), st)
-    merged = merge(target, source, ["_row_id"], apply_all_clauses())
+    merged = merge(target, source, ["_row_id"], apply_all_clauses(), source_unique=True)
     path = table_path(new_workspace(spark, "retail_apply_all"), "retail_enriched")
     merged.write.parquet(path)
     return spark.read.parquet(path)
@@ -267,7 +267,7 @@ def apply_events(store_sites: DataFrame):
         source = enrich_final(ch.final_images(events, F.lit(-1), F.lit((1 << 62)), PAYLOAD), store_sites)
         if state is None:
             return source.where("_has_new").select(*ENRICHED)
-        return merge(state.select(*ENRICHED), source, ["_row_id"], apply_all_clauses())
+        return merge(state.select(*ENRICHED), source, ["_row_id"], apply_all_clauses(), source_unique=True)
     return apply
 
 

@@ -44,11 +44,12 @@ def parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and series per store and day over distinct rows. One shuffle: rows are hash
-    partitioned by store and day, which also clusters every group of identical rows."""
-    df = export(spark, data_dir).withColumn("sale_date", epoch_date(F.col("date")))
-    distinct = df.repartition("store_id", "sale_date").dropDuplicates()
-    return distinct.groupBy("store_id", "sale_date").agg(F.sum("value").alias("units"), F.count("*").alias("series"))
+    """Units and series per store and day over distinct rows. Duplicates are removed by a
+    shuffle on the whole row (even however hot a store or day is); the totals then aggregate
+    partially before a second, small shuffle by store and day."""
+    distinct = export(spark, data_dir).dropDuplicates()
+    return (distinct.withColumn("sale_date", epoch_date(F.col("date")))
+            .groupBy("store_id", "sale_date").agg(F.sum("value").alias("units"), F.count("*").alias("series")))
 
 
 YEAR_SUMMARY = SummarySpec(

@@ -39,6 +39,12 @@ def test_restore_computes_both_states_in_one_pass(spark, small_dir):
     assert plan.count("Exchange hashpartitioning(_row_id") == 1 and "Join" not in plan
 
 
-def test_store_day_totals_shuffles_once(spark, small_dir):
+def test_store_day_totals_dedupes_on_whole_rows_then_aggregates_partially(spark, small_dir):
     plan = plan_of(unit_sales.store_day_totals(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_sum(value" in plan
+
+
+def test_merge_on_unique_source_shuffles_each_side_once(spark, small_dir):
+    plan = plan_of(retail.merge_upsert(spark, small_dir))
+    assert "Window" not in plan and plan.count("Exchange hashpartitioning(_row_id") == 2
