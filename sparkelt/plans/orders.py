@@ -287,3 +287,19 @@ BLOCK_SAMPLE_SQL = (
 SELECT_STAGE_FILES_SQL = ("SELECT file_path, file_name, file_size, modified_at FROM stage_files WHERE "
                           f"starts_with(file_path, '{ORDERS_FOLDER}') AND "
                           f"regexp_full_match(substr(file_path, {len(ORDERS_FOLDER) + 1}), '.*[.]csv')")
+
+
+def load_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows a bulk load appends: one per pending file, numbered after the history."""
+    _, result = _load(spark, data_dir)
+    target = load_target(spark, "orders_load_ledger", SCHEMA_NAME, TABLE_NAME)
+    entries = commit(spark, result, target, ledger(spark, data_dir))
+    return entries.select("load_id", "file_path", "file_size", "modified_at", "schema_name", "table_name", "status",
+                          "rows_parsed", "rows_loaded", "error_count", "first_error")
+
+
+LOAD_LEDGER_ROWS_SQL = (
+    _orders_with() + ",\n" + sqltext.report_sql("pending") + ",\nrep AS (" + sqltext.report_select() + ")\n"
+    "SELECT (SELECT max(load_id) FROM load_ledger) + row_number() OVER (ORDER BY file_path) AS load_id, file_path, "
+    "file_size, modified_at, 'landing' AS schema_name, 'orders_raw' AS table_name, status, rows_parsed, rows_loaded, "
+    "error_count, first_error FROM rep")
