@@ -21,7 +21,6 @@ from ..functions.text import to_bigint, to_decimal0
 from ..schema import TableSpec, default_value
 from ..sources.csv import CsvFormat, parse_lines
 from ..sources.stage import lines_of
-from .identity import with_identity
 
 LOADED, PARTIAL, FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 FIELD_COUNT, BAD_VALUE, TOO_LONG = "FIELD_COUNT", "BAD_VALUE", "TOO_LONG"
@@ -64,14 +63,17 @@ class LoadResult:
     report: DataFrame
     checked: DataFrame | None = None
     rebuild: Callable[[DataFrame], "LoadResult"] | None = None
+    is_staged: bool = False
 
     def staged(self, path: str) -> "LoadResult":
         """The same result re-derived from one stored copy of the parsed lines: writing rows,
         rejects and report then reads that copy instead of parsing the raw text again."""
-        if self.checked is None or self.rebuild is None:
+        if self.checked is None or self.rebuild is None or self.is_staged:
             return self
         self.checked.write.parquet(path)
-        return self.rebuild(self.checked.sparkSession.read.parquet(path))
+        again = self.rebuild(self.checked.sparkSession.read.parquet(path))
+        again.is_staged = True
+        return again
 
 
 def pending_files(files: DataFrame, ledger: DataFrame, table_name: str,
@@ -199,11 +201,12 @@ def preview(rows: DataFrame, n: int) -> DataFrame:
 
 def ledger_entries(report: DataFrame, ledger: DataFrame | None, schema_name: str, table_name: str,
                    load_time: Column | None = None) -> DataFrame:
-    """One ledger row per reported file, numbered after the highest ``load_id`` already used."""
-    after = None
+    """One ledger row per reported file, numbered after the highest ``load_id`` already used.
+    The numbering window runs over the load's file list (a row per file), not over data rows."""
+    after = F.lit(0)
     if ledger is not None:
-        after = ledger.select(F.max("load_id")).scalar()
-    numbered = with_identity(report, "load_id", ["file_path"], after=after)
+        after = F.coalesce(ledger.select(F.max("load_id")).scalar(), F.lit(0))
+    numbered = report.withColumn("load_id", (after + F.row_number().over(Window.orderBy("file_path"))).cast("bigint"))
     return numbered.select(
         "load_id", "file_path", "file_size", "modified_at",
         F.lit(schema_name).alias("schema_name"), F.lit(table_name).alias("table_name"),
@@ -239,6 +242,7 @@ def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger:
     """
     run = uuid.uuid4().hex
     parsed = f"{target.table}_parsed/{run}"
+    owned = not result.is_staged
     result = result.staged(parsed)
     entries = ledger_entries(result.report, ledger, target.schema_name, target.table_name)
     staged = f"{target.ledger}_staged/{run}"
@@ -250,11 +254,12 @@ def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger:
     (result.report.join(entries.select("file_path", "load_id"), "file_path", "left")
      .write.mode("append").parquet(target.reports))
     entries.write.mode("append").parquet(target.ledger)
-    _remove(spark, parsed)
+    if owned:
+        remove_folder(spark, parsed)
     return entries
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this load wrote itself (its staged copy of the parsed lines)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

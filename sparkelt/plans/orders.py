@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.identity import with_identity
-from ..operators.load import (LoadAborted, LoadResult, SkipFile, check_abort, commit, limit_bytes, load,
+from ..operators.load import (LoadAborted, LoadResult, SkipFile, remove_folder, check_abort, commit, limit_bytes, load,
                               pending_files, preview)
 from ..operators.sampling import sample_files
 from ..schema import Field, spec
@@ -186,12 +186,12 @@ def autoincrement_load(spark: SparkSession, data_dir: str, split_at: str = "2024
     for first in (True, False):
         files = pending_files(order_files(st), target.read_ledger(spark, history), TABLE_NAME)
         files = files.where(F.col("modified_at") < cut) if first else files
-        result = load(st.lines, files, ORDERS, ORDERS_CSV)
+        result = load(st.lines, files, ORDERS, ORDERS_CSV).staged(f"{numbered}_parsed/{'first' if first else 'second'}")
         after = None if first else spark.read.parquet(numbered).select(F.max("seq")).scalar()
         rows = with_identity(result.rows, "seq", ["file_path", "row_number"], after=after)
         rows.select("seq", "file_path", "row_number", "order_id", "amount").write.mode("append").parquet(numbered)
-        commit(spark, LoadResult(rows=result.rows, rejects=result.rejects, report=result.report), target,
-               target.read_ledger(spark, history))
+        commit(spark, result, target, target.read_ledger(spark, history))
+    remove_folder(spark, f"{numbered}_parsed")
     return spark.read.parquet(numbered)
 
 

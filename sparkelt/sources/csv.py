@@ -27,15 +27,17 @@ class CsvFormat:
 
 def parse_lines(lines: DataFrame, fmt: CsvFormat) -> DataFrame:
     """Data lines (after the header) with ``_record`` (the line without a final CR), ``_nfields`` and
-    ``_fields`` (unquoted text, null tokens as null). No shuffle: a projection over the scan."""
-    record = strip_cr(F.col("line"))
-    data = lines.where(F.col("line_number") > F.lit(fmt.skip_header))
+    ``_fields`` (unquoted text, null tokens as null). No shuffle: one pass over the scan.
+
+    The split runs inside a one-row generator, so filters on the checked fields stay above it and
+    each line is split once, not once per field reference.
+    """
+    data = lines.where(F.col("line_number") > F.lit(fmt.skip_header)).withColumn("_record", strip_cr(F.col("line")))
     raw = split_delimited(F.col("_record"), fmt.sep, fmt.quote)
-    return (data.withColumn("_record", record)
-            .withColumn("_raw", raw)
-            .withColumn("_nfields", F.size("_raw"))
-            .withColumn("_fields", F.transform("_raw", lambda f: null_if(unquote(f, fmt.quote), fmt.null_if)))
-            .drop("_raw"))
+    split = data.select("*", F.inline(F.array(F.struct(raw.alias("_raw")))))
+    fields = F.transform("_raw", lambda f: null_if(unquote(f, fmt.quote), fmt.null_if))
+    parsed = split.select("*", F.inline(F.array(F.struct(F.size("_raw").alias("_nfields"), fields.alias("_fields")))))
+    return parsed.drop("_raw")
 
 
 def split_record(record, n: int, fmt: CsvFormat = CsvFormat(null_if=())) -> list:
