@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_now
 from ..functions.text import to_bigint, to_decimal0
+from ..partitioning import spread_small_input
 from ..schema import TableSpec, default_value
 from ..sources.csv import CsvFormat, parse_lines
 from ..sources.stage import lines_of
@@ -102,7 +103,7 @@ def validate(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvForma
     columns, ``_error_code`` / ``_error_column`` (the line's first error) and ``_record``."""
     loaded = list(columns) if columns is not None else table.names
     expected = n_fields if n_fields is not None else len(loaded)
-    parsed = parse_lines(lines_of(lines, files), fmt)
+    parsed = parse_lines(lines_of(spread_small_input(lines), files), fmt)
     checks: list[tuple[Column, str, str | None]] = [(F.col("_nfields") != F.lit(expected), FIELD_COUNT, None)]
     typed: dict[str, Column] = {}
     for pos, name in enumerate(loaded):
@@ -194,6 +195,14 @@ def check_abort(result: LoadResult) -> None:
         raise LoadAborted(r["file_path"], r["row_number"], r["error_code"], r["column_name"])
 
 
+def rejects_of(quarantine: DataFrame, load_id: int | None = None) -> DataFrame:
+    """Rejected lines kept in a quarantine table, of one load or, without ``load_id``, of the
+    latest load that has any."""
+    if load_id is None:
+        return quarantine.where(F.col("load_id") == quarantine.select(F.max("load_id")).scalar())
+    return quarantine.where(F.col("load_id") == F.lit(load_id))
+
+
 def preview(rows: DataFrame, n: int) -> DataFrame:
     """The first ``n`` error-free rows by file and line: a dry run that writes nothing."""
     return rows.orderBy("file_path", "row_number").limit(n)

@@ -57,15 +57,18 @@ def conform(df: DataFrame, table: TableSpec, columns: Sequence[str] | None = Non
     if len(targets) != len(df.columns):
         raise ValueError(f"{len(df.columns)} values for {len(targets)} target columns")
     given = dict(zip(targets, df.columns))
+    types = dict(df.dtypes)
     out = []
     for f in table.fields:
-        if f.name in given:
-            src = F.col(f"`{given[f.name]}`")
-            if f.type in ("bigint", "int") :
-                src = F.round(src.cast("decimal(38,6)"), 0).cast(f.type) if dict(df.dtypes)[given[f.name]] == "string" else src.cast(f.type)
-            else:
-                src = src.cast(f.type)
-            out.append(src.alias(f.name))
-        else:
+        if f.name not in given:
             out.append(default_value(f).alias(f.name))
+            continue
+        src = F.col(f"`{given[f.name]}`")
+        if f.type in ("bigint", "int", "smallint") and types[given[f.name]] in ("string", "double", "float"):
+            # text and floating values round half away from zero by way of an exact decimal
+            exact = F.trim(src).try_cast("decimal(38,12)") if types[given[f.name]] == "string" else src.try_cast("decimal(38,12)")
+            src = F.round(exact, 0).try_cast(f.type)
+        else:
+            src = src.try_cast(f.type)
+        out.append(src.alias(f.name))
     return df.select(*out)
