@@ -23,18 +23,19 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_delimited(line: Column, sep: str = ",", quote: str = '"') -> Column:
-    """Split at every separator that lies outside quotes; returns the raw fields, quotes kept."""
+    """Split at every separator that lies outside quotes; returns the raw fields, quotes kept.
+    A line without a quote takes a plain split; only quoted lines pay for the look-ahead."""
     s, q = re.escape(sep), re.escape(quote)
     pattern = f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)"
-    return F.split(line, pattern, -1)
+    return F.when(F.instr(line, quote) == 0, F.split(line, s, -1)).otherwise(F.split(line, pattern, -1))
 
 
 def unquote(field: Column, quote: str = '"') -> Column:
     """Remove enclosing quotes and read a doubled quote inside them as one quote."""
-    q = re.escape(quote)
-    inner = F.regexp_extract(field, f"(?s)^{q}(.*){q}$", 1)
-    return F.when(field.rlike(f"(?s)^{q}.*{q}$") & (F.length(field) >= 2),
-                  F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
+    enclosed = field.startswith(quote) & field.endswith(quote) & (F.length(field) >= 2)
+    inner = F.substring(field, 2, 1 << 30)
+    inner = F.substr(inner, F.lit(1), F.length(inner) - 1)
+    return F.when(enclosed, F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
 
 
 def null_if(value: Column, tokens: Sequence[str]) -> Column:
