@@ -13,3 +13,15 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+BROADCAST_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a per-file or per-bucket table (an aggregate, one row per file, split or bucket) to
+    row data. Its size is counted first: within ``max_rows`` it is broadcast, so the row data is
+    not shuffled at all; beyond that the planner's shuffle join takes over."""
+    from pyspark.sql import functions as F
+    rows = small.count()
+    return big.join(F.broadcast(small) if rows <= max_rows else small, on, how)

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..partitioning import join_small
+from ..workspace import shared_dir
+
 FILE_COLUMNS = ["file_path", "file_name", "file_size", "modified_at"]
 
 
@@ -68,7 +71,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     splits = raw.groupBy("file_path", "_split").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (raw.join(splits.select("file_path", "_split", "_first", "_offset"), ["file_path", "_split"])
+    shared_dir(spark)
+    splits = splits.select("file_path", "_split", "_first", "_offset").checkpoint()
+    return (join_small(raw, splits, ["file_path", "_split"])
             .select("file_path",
                     (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_number"),
                     "line"))
