@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.identity import with_identity
-from ..operators.load import (LoadAborted, LoadResult, SkipFile, remove_folder, check_abort, commit, limit_bytes, load,
-                              pending_files, preview)
+from ..operators.load import (LoadAborted, LoadResult, SkipFile, check_abort, commit, limit_bytes, load,
+                              pending_files, preview, remove_folder, validate)
 from ..operators.sampling import sample_files
 from ..schema import Field, spec
 from ..sources.csv import CsvFormat, split_record
@@ -303,3 +303,52 @@ LOAD_LEDGER_ROWS_SQL = (
     "SELECT (SELECT max(load_id) FROM load_ledger) + row_number() OVER (ORDER BY file_path) AS load_id, file_path, "
     "file_size, modified_at, 'landing' AS schema_name, 'orders_raw' AS table_name, status, rows_parsed, rows_loaded, "
     "error_count, first_error FROM rep")
+
+
+NUMERIC_FIELDS = (2, 3, 4)
+
+
+def repaired_lines(rejects: DataFrame) -> DataFrame:
+    """Rejected lines with their fields split, currency signs and spaces removed from the numeric
+    fields, and joined back into CSV text (fields holding a comma or quote are quoted again).
+    Lines with the wrong number of fields cannot be repaired and are passed on unchanged."""
+    fields = split_record(F.col("rejected_record"), 6)
+    fixed = []
+    for i, f in enumerate(fields, start=1):
+        value = F.regexp_replace(f, r"[$\s]", "") if i in NUMERIC_FIELDS else f
+        quoted = F.when(value.contains(",") | value.contains('"'),
+                        F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+        fixed.append(quoted)
+    fixable = F.col("error_code") != F.lit("FIELD_COUNT")
+    return rejects.select("file_path", F.col("row_number").alias("line_number"),
+                          F.when(fixable, F.concat_ws(",", *fixed)).otherwise(F.col("rejected_record")).alias("line"))
+
+
+def repair_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the rejected lines of a load (numbers with currency signs or padding) and reload
+    them with the load's own rules. Every reject is either loaded now or still rejected."""
+    _, result = _load(spark, data_dir)
+    lines = repaired_lines(result.rejects)
+    files = result.rejects.select("file_path").distinct()
+    checked = validate(lines, files, ORDERS, ORDERS_CSV.with_options(skip_header=0))
+    return checked.where(F.col("_error_code").isNull()).select(*ROW_COLUMNS)
+
+
+
+def _repaired_sql() -> str:
+    def field(i: int) -> str:
+        v = f"regexp_replace(uq[{i}], '[$\\s]', '', 'g')" if i in NUMERIC_FIELDS else f"uq[{i}]"
+        return (f"CASE WHEN contains({v}, ',') OR contains({v}, '\"') "
+                f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END")
+    joined = "concat_ws(',', " + ", ".join(field(i) for i in range(1, 7)) + ")"
+    return (_orders_with() + ",\n"
+            "rej AS (SELECT file_path, row_number, error_code, rec FROM checked WHERE error_code IS NOT NULL),\n"
+            "rej_split AS (SELECT *, " + sqltext.UNQUOTE.replace("raw", sqltext.SPLIT) + " AS uq FROM rej),\n"
+            f"fixed AS (SELECT file_path, row_number AS line_number, CASE WHEN error_code = 'FIELD_COUNT' THEN rec "
+            f"ELSE {joined} END AS line FROM rej_split),\n"
+            "rej_files AS (SELECT DISTINCT file_path FROM rej),\n"
+            + sqltext.checked_sql("rej_files", _FIELDS, _TOKENS, prefix="re_", source="fixed", after_line=0)
+            + f"\nSELECT {_ROWS} FROM re_checked WHERE error_code IS NULL")
+
+
+REPAIR_RELOAD_SQL = _repaired_sql()

@@ -34,9 +34,11 @@ def _int_ok(v: str) -> str:
 
 
 def checked_sql(chosen_cte: str, fields: Sequence[tuple[str, str, int | None]], null_tokens: Sequence[str],
-                *, loaded: int | None = None, n_fields: int | None = None, truncate: bool = False) -> str:
-    """CTEs ``lines``, ``split``, ``vals``, ``flds`` and ``checked`` over the chosen files:
-    ``checked`` has file_path, row_number, rec, error_code, column_name and the typed fields."""
+                *, loaded: int | None = None, n_fields: int | None = None, truncate: bool = False,
+                prefix: str = "", source: str = "stage_lines", after_line: int = 1) -> str:
+    """CTEs ``lines``, ``split``, ``vals``, ``flds`` and ``checked`` (each name led by ``prefix``)
+    over the lines of ``source`` in the chosen files: ``checked`` has file_path, row_number, rec,
+    error_code, column_name and the typed fields."""
     loaded = len(fields) if loaded is None else loaded
     n_fields = len(fields) if n_fields is None else n_fields
     tokens = ", ".join(_q(t) for t in null_tokens) or "NULL"
@@ -59,18 +61,19 @@ def checked_sql(chosen_cte: str, fields: Sequence[tuple[str, str, int | None]],
             typed.append(f"{v} AS {name}")
     for name, kind, _ in fields[loaded:]:
         typed.append(f"CAST(NULL AS {'BIGINT' if kind == 'bigint' else 'VARCHAR'}) AS {name}")
-    return f"""lines AS (
+    p = prefix
+    return f"""{p}lines AS (
   SELECT l.file_path, l.line_number AS row_number, regexp_replace(l.line, '\\r$', '') AS rec
-  FROM stage_lines l WHERE l.line_number > 1 AND l.file_path IN (SELECT file_path FROM {chosen_cte})),
-split AS (SELECT *, {SPLIT} AS raw FROM lines),
-vals AS (SELECT *, len(raw) AS nf, {UNQUOTE} AS uq FROM split),
-flds AS (SELECT file_path, row_number, rec, nf, {flds} FROM vals),
-checked AS (
+  FROM {source} l WHERE l.line_number > {after_line} AND l.file_path IN (SELECT file_path FROM {chosen_cte})),
+{p}split AS (SELECT *, {SPLIT} AS raw FROM {p}lines),
+{p}vals AS (SELECT *, len(raw) AS nf, {UNQUOTE} AS uq FROM {p}split),
+{p}flds AS (SELECT file_path, row_number, rec, nf, {flds} FROM {p}vals),
+{p}checked AS (
   SELECT file_path, row_number, rec,
     CASE {' '.join(errors)} END AS error_code,
     CASE {' '.join(columns)} END AS column_name,
     {', '.join(typed)}
-  FROM flds)"""
+  FROM {p}flds)"""
 
 
 def report_sql(chosen_cte: str, skip_condition: str | None = None) -> str:
