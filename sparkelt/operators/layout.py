@@ -14,15 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..partitioning import planned_bytes
+
 TARGET_FILE_BYTES = 256 << 20
 MIN_FILES = 8
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a frame (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES, min_files: int = MIN_FILES) -> int:
     return max(min_files, math.ceil(planned_bytes(df) / target_bytes))
 
