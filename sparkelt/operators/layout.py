@@ -25,25 +25,25 @@ def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES, min_files:
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], *, spread_by: Sequence[str] = (),
-                    files: int | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` range-partitioned and sorted by ``keys``: each file covers a narrow key range.
-
-    Key values with more rows than a file's share are split by ``spread_by``; their counts come
-    from one aggregation over the keys (partial aggregation, a row per key value).
+                    files: int | None = None, target_bytes: int = TARGET_FILE_BYTES, mode: str = "errorifexists") -> None:
+    """Write ``df`` range-partitioned and sorted by ``keys``: each file covers a narrow key range
+    and files of different key values never overlap.
+
+    A key value with more rows than one file of ``target_bytes`` holds is split further by
+    ``spread_by``, so no write task receives a hot key whole. The counts come from one aggregation
+    over the keys (partial aggregation, a row per key value); at most ``bytes / target_bytes`` key
+    values can be that large, so the list of hot keys is bounded and broadcast.
     """
-    n = files or file_count(df)
+    n = files or file_count(df, target_bytes)
     columns = df.columns
     ordered: list[Column] = [F.col(k) for k in keys]
     if spread_by:
         counts = df.groupBy(*keys).agg(F.count("*").alias("_n"))
         total = counts.agg(F.sum("_n")).collect()[0][0] or 0
-        share = max(1, math.ceil(total / n))
-        # At most n key values can each hold more than total / n rows, so this list is bounded
-        # by the file count and safe to broadcast.
-        hot = counts.where(F.col("_n") > share).select(*keys, F.lit(True).alias("_hot"))
+        per_file = max(1, math.ceil(total * target_bytes / max(planned_bytes(df), 1)))
+        hot = counts.where(F.col("_n") > per_file).select(*keys, F.lit(True).alias("_hot"))
         df = df.join(F.broadcast(hot), list(keys), "left")
-        spread = F.when(F.col("_hot"), F.struct(*spread_by))
-        df = df.withColumn("_spread", spread)
+        df = df.withColumn("_spread", F.when(F.col("_hot"), F.struct(*spread_by)))
         ordered.append(F.col("_spread"))
     out = df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
     out.select(*columns).write.mode(mode).parquet(path)

@@ -15,7 +15,7 @@ def _data(spark, n=20000, hot="S0"):
 
 def test_clustered_files_have_disjoint_store_ranges(spark, scratch):
     df = _data(spark)
-    write_clustered(df, f"{scratch}/c", ["store_id"], files=8)
+    write_clustered(df, f"{scratch}/c", ["store_id"], spread_by=["date"], files=8)
     back = spark.read.parquet(f"{scratch}/c")
     assert back.count() == df.count() and back.columns == df.columns
     ranges = sorted((r[1], r[2]) for r in back.groupBy(F.input_file_name()).agg(F.min("store_id"), F.max("store_id")).collect())
@@ -27,7 +27,7 @@ def test_clustered_files_have_disjoint_store_ranges(spark, scratch):
 
 def test_hot_store_is_spread_but_rows_are_whole(spark, scratch):
     df = _data(spark)
-    write_clustered(df, f"{scratch}/h", ["store_id"], spread_by=["date"], files=8)
+    write_clustered(df, f"{scratch}/h", ["store_id"], spread_by=["date"], files=8, target_bytes=4096)
     back = spark.read.parquet(f"{scratch}/h")
     assert sorted(r["v"] for r in back.collect()) == list(range(20000))
     assert back.where("store_id = 'S0'").select(F.input_file_name()).distinct().count() > 1
