@@ -103,7 +103,7 @@ def validate(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvForma
     columns, ``_error_code`` / ``_error_column`` (the line's first error) and ``_record``."""
     loaded = list(columns) if columns is not None else table.names
     expected = n_fields if n_fields is not None else len(loaded)
-    parsed = parse_lines(lines_of(spread_small_input(lines), files), fmt)
+    parsed = parse_lines(spread_small_input(lines_of(lines, files)), fmt)
     checks: list[tuple[Column, str, str | None]] = [(F.col("_nfields") != F.lit(expected), FIELD_COUNT, None)]
     typed: dict[str, Column] = {}
     for pos, name in enumerate(loaded):
