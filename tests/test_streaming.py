@@ -144,3 +144,24 @@ def test_consumers_keep_their_own_positions(spark, scratch):
     assert (a1, a1_again, b1) == (2, 2, 1)
     assert [(r["_row_id"], r["_action"]) for r in a2] == [(1, "DELETE")]
     assert batches.read_all(spark, f"{scratch}/sink").count() == 4
+
+
+def test_enriched_inserts_append_once_across_restarts(spark, scratch):
+    from sparkelt.streaming.changes import enrich_inserts
+    rows = [(1, 1, "INSERT", False, "a"), (2, 1, "INSERT", False, "b"), (1, 2, "DELETE", True, "a"), (1, 2, "INSERT", True, "a2")]
+    log = _log(spark, rows)
+    log.where("_version = 1").write.mode("append").parquet(f"{scratch}/log")
+
+    def enrich(df):
+        return df.select("_row_id", "product")
+
+    def run():
+        enrich_inserts(spark, log_stream(spark, f"{scratch}/log"), enrich, f"{scratch}/t", f"{scratch}/ck").awaitTermination()
+
+    run()
+    # the second file delivers version 2 and, again, a copy of row 1's insert from version 1
+    log.where("_version = 2 OR (_row_id = 1 AND _version = 1)").write.mode("append").parquet(f"{scratch}/log")
+    run()
+    run()
+    got = sorted(tuple(r) for r in batches.read_all(spark, f"{scratch}/t").collect())
+    assert got == [(1, "a"), (2, "b")]
