@@ -111,7 +111,8 @@ def validate(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvForma
         text = F.get(F.col("_fields"), pos)
         if f.type in INTEGRAL:
             value = to_bigint(text).cast(f.type)
-            checks.append((text.isNotNull() & value.isNull(), BAD_VALUE, name))
+            bad = value.isNull() if not f.nullable else (text.isNotNull() & value.isNull())
+            checks.append((bad, BAD_VALUE, name))
         elif f.type.startswith("decimal"):
             value = to_decimal0(text).cast(f.type)
             checks.append((text.isNotNull() & value.isNull(), BAD_VALUE, name))

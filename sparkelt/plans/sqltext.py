@@ -33,7 +33,7 @@ def _int_ok(v: str) -> str:
     return f"(regexp_full_match(trim({v}), '[+-]?[0-9]+') AND TRY_CAST(trim({v}) AS BIGINT) IS NOT NULL)"
 
 
-def checked_sql(chosen_cte: str, fields: Sequence[tuple[str, str, int | None]], null_tokens: Sequence[str],
+def checked_sql(chosen_cte: str, fields: Sequence[tuple], null_tokens: Sequence[str],
                 *, loaded: int | None = None, n_fields: int | None = None, truncate: bool = False,
                 prefix: str = "", source: str = "stage_lines", after_line: int = 1) -> str:
     """CTEs ``lines``, ``split``, ``vals``, ``flds`` and ``checked`` (each name led by ``prefix``)
@@ -45,11 +45,13 @@ def checked_sql(chosen_cte: str, fields: Sequence[tuple[str, str, int | None]],
     flds = ", ".join(f"CASE WHEN uq[{i + 1}] IN ({tokens}) THEN NULL ELSE uq[{i + 1}] END AS f{i + 1}"
                      for i in range(loaded))
     errors, columns, typed = [f"WHEN nf <> {n_fields} THEN 'FIELD_COUNT'"], [f"WHEN nf <> {n_fields} THEN NULL"], []
-    for i, (name, kind, max_len) in enumerate(fields[:loaded]):
+    for i, (name, kind, max_len, *rest) in enumerate(fields[:loaded]):
         v = f"f{i + 1}"
+        required = bool(rest) and rest[0] is False
         if kind == "bigint":
-            errors.append(f"WHEN {v} IS NOT NULL AND NOT {_int_ok(v)} THEN 'BAD_VALUE'")
-            columns.append(f"WHEN {v} IS NOT NULL AND NOT {_int_ok(v)} THEN {_q(name)}")
+            bad = f"({v} IS NULL OR NOT {_int_ok(v)})" if required else f"({v} IS NOT NULL AND NOT {_int_ok(v)})"
+            errors.append(f"WHEN {bad} THEN 'BAD_VALUE'")
+            columns.append(f"WHEN {bad} THEN {_q(name)}")
             typed.append(f"CASE WHEN {_int_ok(v)} THEN CAST(trim({v}) AS BIGINT) END AS {name}")
         elif max_len is not None and not truncate:
             errors.append(f"WHEN length({v}) > {max_len} THEN 'TOO_LONG'")
@@ -59,7 +61,7 @@ def checked_sql(chosen_cte: str, fields: Sequence[tuple[str, str, int | None]],
             typed.append(f"substr({v}, 1, {max_len}) AS {name}")
         else:
             typed.append(f"{v} AS {name}")
-    for name, kind, _ in fields[loaded:]:
+    for name, kind, *_ in fields[loaded:]:
         typed.append(f"CAST(NULL AS {'BIGINT' if kind == 'bigint' else 'VARCHAR'}) AS {name}")
     p = prefix
     return f"""{p}lines AS (

@@ -19,6 +19,7 @@ class Field:
     type: str = "string"
     max_length: int | None = None
     default: str | None = None  # a SQL expression, e.g. "'NEW'" or "current_date()"
+    nullable: bool = True  # False: an empty value is an error (keys)
 
 
 @dataclass(frozen=True)
