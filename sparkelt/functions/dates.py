@@ -12,18 +12,23 @@ def feed_key(ts: Column) -> Column:
 
 
 def epoch_date(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.to_date(F.timestamp_seconds(seconds))
+    """UTC calendar date of epoch seconds, from whole days since 1970-01-01 (no session time zone)."""
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
 def epoch_month(seconds: Column) -> Column:
     """UTC calendar month (1-12) of epoch seconds."""
-    return F.month(F.timestamp_seconds(seconds))
+    return F.month(epoch_date(seconds))
 
 
 def epoch_year(seconds: Column) -> Column:
     """UTC calendar year of epoch seconds."""
-    return F.year(F.timestamp_seconds(seconds))
+    return F.year(epoch_date(seconds))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """A zoned timestamp (an instant) as the zoneless UTC timestamp of the same instant."""
+    return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
 
 
 def utc_now() -> Column:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_wall_clock
 from ..partitioning import join_small
 from ..workspace import shared_dir
 
@@ -26,7 +27,7 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> Da
         F.col("path").alias("file_path"),
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.col("length").alias("file_size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
     )
     if pattern is not None:
         df = df.where(F.col("file_path").rlike(f"^(?:{pattern})$"))
