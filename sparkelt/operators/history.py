@@ -1,8 +1,9 @@
 """Versioned tables kept as change logs: as-of reads, appends, restore, branches and retention.
 
 ``ChangeLog`` pairs the log's rows with the earliest version still readable. Appends write one
-folder per version (``<path>/_version=<n>``) in overwrite mode, so replaying an append is
-harmless; branches read their parent's log up to a point and keep their own log beside it.
+folder per version (``<path>/_version=<n>``); a version already committed there is kept as it is,
+so replaying an append is harmless. Branches read their parent's log up to a point and keep
+their own log beside it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..tables import committed
 from . import changes as ch
 
 
@@ -60,8 +62,10 @@ class ChangeLog:
             .cast("timestamp_ntz").alias("_commit_ts"),
             F.lit(statement_id or f"v{version}").alias("_statement_id"),
             "_action", "_is_update", *self.payload)
-        rows.write.mode("overwrite").parquet(f"{path}/_version={version}")
-        written = spark.read.parquet(f"{path}/_version={version}").withColumn("_version", F.lit(version).cast("bigint"))
+        folder = f"{path}/_version={version}"
+        if not committed(spark, folder):
+            rows.write.mode("append").parquet(folder)
+        written = spark.read.parquet(folder).withColumn("_version", F.lit(version).cast("bigint"))
         return ChangeLog(self.frame.unionByName(written.select(*self.frame.columns)), self.floor)
 
 

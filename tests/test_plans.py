@@ -48,3 +48,15 @@ def test_store_day_totals_dedupes_on_whole_rows_then_aggregates_partially(spark,
 def test_merge_on_unique_source_shuffles_each_side_once(spark, small_dir):
     plan = plan_of(retail.merge_upsert(spark, small_dir))
     assert "Window" not in plan and plan.count("Exchange hashpartitioning(_row_id") == 2
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from tests.compare import difference
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, sql in [(unit_sales.parquet_scan, unit_sales.PARQUET_SCAN_SQL),
+                         (unit_sales.store_year_summary, unit_sales.STORE_YEAR_SUMMARY_SQL),
+                         (items.scd2, items.SCD2_SQL)]:
+            assert difference(job(spark, small_dir), small_dir, sql) == ""
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
