@@ -9,9 +9,10 @@ finds them loaded and picks up nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ class SkipFile:
 
     def skipped(self, rows: Column, errors: Column) -> Column:
         if self.max_percent is not None:
-            return F.lit(100) * errors > F.lit(self.max_percent) * rows
+            # exact decimal arithmetic, so a file exactly at the threshold is kept
+            return F.lit(100) * errors > F.lit(Decimal(str(self.max_percent))) * rows
         return errors > F.lit(self.max_errors)
 
 
