@@ -263,8 +263,7 @@ def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger:
     result.rows.write.mode("append").parquet(target.table)
     (result.rejects.join(entries.select("file_path", "load_id"), "file_path", "left")
      .write.mode("append").parquet(target.quarantine))
-    (result.report.join(entries.select("file_path", "load_id"), "file_path", "left")
-     .write.mode("append").parquet(target.reports))
+    entries.select(*REPORT_COLUMNS, "load_id").write.mode("append").parquet(target.reports)
     entries.write.mode("append").parquet(target.ledger)
     if owned:
         remove_folder(spark, parsed)
