@@ -59,3 +59,60 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert before == after
+
+
+def _random_log(rng, n_rows=40, n_versions=25):
+    """A consistent random change log, and the state after every version (brute force)."""
+    state, log, next_id = {}, [], 1
+    states = {0: {}}
+    for v in range(1, n_versions + 1):
+        touched = set()  # a version changes each row at most once
+        for _ in range(rng.randint(1, 6)):
+            free = sorted(set(state) - touched)
+            op = rng.choice(["insert", "update", "delete"]) if free else "insert"
+            if op == "insert" or len(free) < 2:
+                rid, image = next_id, (str(rng.randint(1, 9)), rng.choice(["a", "b", None]))
+                next_id += 1
+                touched.add(rid)
+                state[rid] = image
+                log.append((rid, v, "INSERT", False, *image))
+                if rng.random() < 0.2:
+                    log.append((rid, v, "INSERT", False, *image))  # a copy delivered twice
+            elif op == "update":
+                rid = rng.choice(free)
+                touched.add(rid)
+                old, new = state[rid], (state[rid][0], rng.choice(["a", "b", "c", None]))
+                log += [(rid, v, "DELETE", True, *old), (rid, v, "INSERT", True, *new)]
+                state[rid] = new
+            else:
+                rid = rng.choice(free)
+                touched.add(rid)
+                log.append((rid, v, "DELETE", False, *state.pop(rid)))
+        states[v] = dict(state)
+    rng.shuffle(log)
+    return log, states
+
+
+def test_snapshots_and_net_changes_match_brute_force(spark):
+    import random
+    from sparkelt.operators import changes as ch
+    rng = random.Random(11)
+    for _ in range(3):
+        log, states = _random_log(rng)
+        df = spark.createDataFrame(log, "_row_id long, _version long, _action string, _is_update boolean, id string, product string")
+        for v in (0, 5, 17, 25):
+            got = {r["_row_id"]: (r["id"], r["product"]) for r in ch.snapshot(df, v, ["id", "product"]).collect()}
+            assert got == states[v]
+        for a, b in ((0, 25), (5, 17), (17, 18), (10, 10)):
+            old, new = states[a], states[b]
+            expected = set()
+            for rid in set(old) | set(new):
+                o, n = old.get(rid), new.get(rid)
+                if o is not None and n is not None and o != n:
+                    expected |= {(rid, "DELETE", True, *o), (rid, "INSERT", True, *n)}
+                elif o is not None and n is None:
+                    expected.add((rid, "DELETE", False, *o))
+                elif o is None and n is not None:
+                    expected.add((rid, "INSERT", False, *n))
+            got = {tuple(r) for r in ch.net_changes(df, a, b, ["id", "product"]).collect()}
+            assert got == expected, (a, b)
