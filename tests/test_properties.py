@@ -116,3 +116,38 @@ def test_snapshots_and_net_changes_match_brute_force(spark):
                     expected.add((rid, "INSERT", False, *n))
             got = {tuple(r) for r in ch.net_changes(df, a, b, ["id", "product"]).collect()}
             assert got == expected, (a, b)
+
+
+def test_dimension_folds_match_applying_batches_in_order(spark):
+    import datetime as dt
+    import random
+    from sparkelt.operators import scd
+    rng = random.Random(5)
+    rows = []
+    for b in range(6):
+        at = dt.datetime(2024, 1 + b, 1)
+        for line in range(2, rng.randint(3, 12)):
+            rows.append((f"f{b}", at, line, rng.randint(1, 8), rng.choice(["n1", "n2"]), rng.choice(["X", "Y", None])))
+    df = spark.createDataFrame(rows, "file_path string, modified_at timestamp_ntz, row_number long, k long, name string, country string")
+    keys, order, attrs = ["k"], ["modified_at", "file_path"], ["name", "country"]
+    versions = scd.batch_rows(df, keys, order, "row_number", attrs)
+    batches = {}
+    for f, at, line, k, name, country in sorted(rows, key=lambda r: (r[1], r[0], r[2])):
+        batches.setdefault((at, f), {})[k] = (name, country)  # the highest line wins
+    t0, t1, t3, t2 = {}, {}, {}, []
+    for (at, _), winners in sorted(batches.items()):
+        for k, (name, country) in winners.items():
+            t0.setdefault(k, (name, country))
+            t1[k] = (t1[k][0], country) if k in t1 else (name, country)
+            t3[k] = (t3[k][0], country, t3[k][1]) if k in t3 else (name, country, None)
+            t2 = [(kk, n, c, a, 0 if kk == k else flag) for kk, n, c, a, flag in t2] + [(k, name, country, at, 1)]
+    assert {r["k"]: (r["name"], r["country"]) for r in scd.fold_scd0(versions, keys, order, attrs).collect()} == t0
+    assert {r["k"]: (r["name"], r["country"]) for r in scd.fold_scd1(versions, keys, order, ["name"], ["country"]).collect()} == t1
+    got3 = {r["k"]: (r["name"], r["cur"], r["prev"]) for r in scd.fold_scd3(versions, keys, order, ["name"], "country", "cur", "prev").collect()}
+    assert got3 == t3
+    got2 = [(r["k"], r["name"], r["country"], r["ingestion_timestamp"], r["crnt_flag"])
+            for r in scd.fold_scd2(versions, keys, order, "modified_at", attrs).collect()]
+    assert len(got2) == len(t2) and set(got2) == set(t2)
+    six = scd.fold_scd6(versions, keys, order, "modified_at", attrs, "country", "prev", "cur").collect()
+    current = {k: c for k, _, c, _, flag in t2 if flag == 1}
+    assert all(r["cur"] == current[r["k"]] for r in six) and len(six) == len(t2)
