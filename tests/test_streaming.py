@@ -165,3 +165,18 @@ def test_enriched_inserts_append_once_across_restarts(spark, scratch):
     run()
     got = sorted(tuple(r) for r in batches.read_all(spark, f"{scratch}/t").collect())
     assert got == [(1, "a"), (2, "b")]
+
+
+def test_streamed_dimension_places_a_late_older_file_by_its_time(spark, scratch):
+    root, dim, q = f"{scratch}/landing", f"{scratch}/dim", f"{scratch}/q"
+    head = "item_serial_number,item_name,country_of_origin"
+
+    def run():
+        maintain_scd2(spark, root, r"items/.*[.]csv", ITEMS, ITEMS_CSV, KEYS, ATTRS, dim, q, f"{scratch}/ck").awaitTermination()
+
+    land(root, "items/new.csv", [head, "1,A,Fiji"], dt.datetime(2024, 3, 1))
+    run()
+    land(root, "items/old.csv", [head, "1,A,Peru"], dt.datetime(2024, 1, 1))
+    run()
+    rows = sorted((r["ingestion_timestamp"], r["country_of_origin"], r["crnt_flag"]) for r in current_dimension(spark, dim).collect())
+    assert rows == [(dt.datetime(2024, 1, 1), "Peru", 0), (dt.datetime(2024, 3, 1), "Fiji", 1)]
