@@ -64,3 +64,23 @@ def test_file_sample_is_all_or_nothing(spark):
 def test_group_share_sums_to_100(spark):
     shares = group_share(_data(spark), ["store_id"]).collect()
     assert abs(sum(r["share_pct"] for r in shares) - 100.0) < 1e-9
+
+
+def test_sampling_jobs_meet_their_bounds_on_the_tables(spark, odd_dir):
+    import math
+    from sparkelt.plans import orders, unit_sales
+    from sparkelt.tables import read_table
+    full = read_table(spark, odd_dir, "unit_sales_daily")
+    n_all, sample = full.count(), unit_sales.row_sample(spark, odd_dir)
+    m = sample.count()
+    assert abs(m - n_all / 100) <= 4 * math.sqrt(n_all / 100)
+    assert sample.subtract(full).count() == 0
+    true = {r["state_id"]: r["share_pct"] for r in unit_sales.state_share(spark, odd_dir).collect()}
+    for r in unit_sales.sampled_state_share(spark, odd_dir).collect():
+        s = true[r["state_id"]] / 100
+        assert abs(r["share_pct"] - 100 * s) <= 400 * math.sqrt(s * (1 - s) / m) + 0.5
+    files = orders.order_files(orders.stage(spark, odd_dir))
+    f_all = files.count()
+    chosen = orders.block_sample(spark, odd_dir).select("file_path").distinct().count()
+    picked = orders.sample_files(files, 10.0, 23).count()
+    assert chosen <= picked and abs(picked - f_all * 0.1) <= 4 * math.sqrt(f_all * 0.1) + 1
