@@ -25,7 +25,8 @@ def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES, min_files:
 
 
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], *, spread_by: Sequence[str] = (),
-                    files: int | None = None, target_bytes: int = TARGET_FILE_BYTES, mode: str = "errorifexists") -> None:
+                    files: int | None = None, target_bytes: int = TARGET_FILE_BYTES,
+                    mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted by ``keys``: each file covers a narrow key range
     and files of different key values never overlap.
 

@@ -159,9 +159,9 @@ def enrich_final(images: DataFrame, store_sites: DataFrame) -> DataFrame:
     """Typed, enriched final images (``final_images``) as merge source rows: ``_has_new`` is false
     when the row was deleted or its new image has no store, so the row leaves the target."""
     n = F.col("_new")
-    typed = images.select("_row_id", n.isNotNull().alias("_present"), to_bigint(n["id"]).alias("id"), n["product"].alias("product"),
-                          to_decimal0(n["price"]).alias("price"), to_bigint(n["amount"]).alias("amount"),
-                          to_bigint(n["store_id"]).alias("store_id"))
+    typed = images.select("_row_id", n.isNotNull().alias("_present"), to_bigint(n["id"]).alias("id"),
+                          n["product"].alias("product"), to_decimal0(n["price"]).alias("price"),
+                          to_bigint(n["amount"]).alias("amount"), to_bigint(n["store_id"]).alias("store_id"))
     marked = store_sites.withColumn("_store", F.lit(True))
     joined = typed.join(marked, "store_id", "left")
     return joined.select(*ENRICHED, (F.col("_present") & F.col("_store").isNotNull()).alias("_has_new"))
