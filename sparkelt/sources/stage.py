@@ -52,8 +52,16 @@ def csv_files(files: DataFrame, folder: str) -> DataFrame:
     return select_files(files, folder, r".*[.]csv")
 
 
-def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of the chosen files only (a semi-join the planner can broadcast)."""
+PUSHED_PATHS = 10_000
+
+
+def lines_of(lines: DataFrame, files: DataFrame, max_paths: int = PUSHED_PATHS) -> DataFrame:
+    """The lines of the chosen files only. A file list of at most ``max_paths`` paths becomes a
+    filter on the scan itself, so Parquet skips row groups and partitions of other files; a longer
+    list is applied as a semi-join the planner can broadcast."""
+    chosen = files.select("file_path").distinct().limit(max_paths + 1).collect()
+    if len(chosen) <= max_paths:
+        return lines.where(F.col("file_path").isin([r[0] for r in chosen]))
     return lines.join(files.select("file_path"), "file_path", "left_semi")
 
 

@@ -60,3 +60,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
             assert difference(job(spark, small_dir), small_dir, sql) == ""
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_block_sample_filters_the_scan_to_the_chosen_files(spark, small_dir):
+    plan = plan_of(orders.block_sample(spark, small_dir))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "stage_lines" in line][0]
+    assert "PushedFilters: [IsNotNull(file_path)" in scan and ("EqualTo(file_path" in scan or "In(file_path" in scan)
