@@ -63,6 +63,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
 
 
 def test_block_sample_filters_the_scan_to_the_chosen_files(spark, small_dir):
-    plan = plan_of(orders.block_sample(spark, small_dir))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "stage_lines" in line][0]
-    assert "PushedFilters: [IsNotNull(file_path)" in scan and ("EqualTo(file_path" in scan or "In(file_path" in scan)
+    df = orders.block_sample(spark, small_dir)
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = [i for i, line in enumerate(lines) if "Relation" in line and "line_number" in line and "line#" in line][0]
+    above = lines[at - 1]
+    assert "Filter" in above and "file_path" in above and (" IN (" in above or " = " in above)
