@@ -251,10 +251,10 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole log as a stream and append each new plain insert, typed and joined to its
     store, to the enriched target once."""
     from ..streaming.batches import read_all
-    from ..streaming.changes import enrich_inserts, log_stream
+    from ..streaming.changes import enrich_inserts, table_stream
     ws = new_workspace(spark, "retail_stream_enrich")
     st = stores(spark, data_dir)
-    log = log_stream(spark, data_dir, "retail_changes.parquet")
+    log = table_stream(spark, data_dir, "retail_changes")
     target = table_path(ws, "retail_enriched")
     q = enrich_inserts(spark, log, lambda df: enrich(df, st), target, table_path(ws, "_checkpoint"))
     q.awaitTermination()
