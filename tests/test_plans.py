@@ -68,3 +68,11 @@ def test_block_sample_filters_the_scan_to_the_chosen_files(spark, small_dir):
     at = [i for i, line in enumerate(lines) if "Relation" in line and "line_number" in line and "line#" in line][0]
     above = lines[at - 1]
     assert "Filter" in above and "file_path" in above and (" IN (" in above or " = " in above)
+
+
+@pytest.mark.parametrize("job", [orders.load_report, orders.validate_errors, items.scd6, items.scd3,
+                                 retail.net_changes, retail.merge_upsert, retail.apply_updates, retail.update_rows,
+                                 unit_sales.store_day_totals, unit_sales.parquet_scan, people.masked_view])
+def test_no_single_partition_exchange_or_cartesian_product(spark, small_dir, job):
+    plan = plan_of(job(spark, small_dir))
+    assert "SinglePartition" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
