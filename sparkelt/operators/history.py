@@ -96,3 +96,14 @@ def expire(log: ChangeLog, cutoff_version) -> tuple[ChangeLog, DataFrame]:
     later = ch.distinct_changes(frame.where(F.col("_version") > cutoff_version))
     retained = seeded.unionByName(later.select(*seeded.columns))
     return ChangeLog(retained, cutoff_version if isinstance(cutoff_version, int) else log.floor), retained
+
+
+def record_cutoff(spark: SparkSession, path: str, cutoff_version: int) -> None:
+    """Store the retention cutoff beside a retained log, so later readers refuse older reads."""
+    spark.createDataFrame([(cutoff_version,)], "cutoff_version bigint").write.mode("append").parquet(path)
+
+
+def open_retained(spark: SparkSession, log: DataFrame, cutoff_path: str) -> ChangeLog:
+    """A retained log with its recorded cutoff as the earliest readable version."""
+    floor = spark.read.parquet(cutoff_path).agg(F.max("cutoff_version")).collect()[0][0]
+    return ChangeLog(log, int(floor or 0))

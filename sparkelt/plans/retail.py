@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import to_bigint, to_decimal0
 from ..operators import changes as ch
-from ..operators.history import ChangeLog, branch as branch_log, expire, restore as restore_changes
+from ..operators.history import ChangeLog, expire, open_retained, record_cutoff
+from ..operators.history import branch as branch_log
+from ..operators.history import restore as restore_changes
 from ..operators.merge import When, delete, merge, merge_conflicts, truncate, update
 from ..operators.summary import SummarySpec, refresh, summarize
 from ..tables import read_table
@@ -214,7 +216,11 @@ def retention(spark: SparkSession, data_dir: str, now: str = "2025-01-01 00:00:0
     cutoff = log.frame.where(F.col("_commit_ts") <= utc(now) - F.make_interval(days=F.lit(days))) \
         .select(F.coalesce(F.max("_version"), F.lit(0))).collect()[0][0]
     _, retained = expire(log, int(cutoff))
-    return retained.select("_row_id", "_version", "_action", "_is_update", *PAYLOAD)
+    ws = new_workspace(spark, "retail_retention")
+    retained.write.parquet(table_path(ws, "retail_changes"))
+    record_cutoff(spark, table_path(ws, "retention_cutoff"), int(cutoff))
+    kept = open_retained(spark, spark.read.parquet(table_path(ws, "retail_changes")), table_path(ws, "retention_cutoff"))
+    return kept.frame.select("_row_id", "_version", "_action", "_is_update", *PAYLOAD)
 
 
 # ---- summary -------------------------------------------------------------------------------------------
