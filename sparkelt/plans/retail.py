@@ -242,13 +242,14 @@ def summary_build(spark: SparkSession, data_dir: str, version: int = 480) -> Dat
 
 def summary_refresh(spark: SparkSession, data_dir: str, built_at: int = 300, until: int = 480) -> DataFrame:
     """Build the summary at ``built_at``, then refresh it from the later changes only."""
+    from ..streaming.batches import latest, write_once
     log = change_log(spark, data_dir)
-    ws = new_workspace(spark, "retail_summary_refresh")
-    first, second = table_path(ws, "store_summary_v1"), table_path(ws, "store_summary_v2")
-    summarize(log.snapshot(built_at), STORE_SUMMARY).write.parquet(first)
-    fresh = refresh(spark.read.parquet(first), log.snapshot(until), log.net_changes(built_at, until), STORE_SUMMARY)
-    fresh.write.parquet(second)
-    return spark.read.parquet(second)
+    stored = table_path(new_workspace(spark, "retail_summary_refresh"), "store_summary")
+    # the stored summary is replaced by writing its next version; readers take the newest
+    write_once(spark, summarize(log.snapshot(built_at), STORE_SUMMARY), stored, 0)
+    fresh = refresh(latest(spark, stored), log.snapshot(until), log.net_changes(built_at, until), STORE_SUMMARY)
+    write_once(spark, fresh, stored, 1)
+    return latest(spark, stored)
 
 
 # ---- streams ---------------------------------------------------------------------------------------
