@@ -74,3 +74,14 @@ def test_nightly_chain_logs_every_step(spark, small_dir):
     assert set(runs) == {"load_orders", "merge_item_dimension", "sync_retail_changes", "refresh_store_summary",
                          "publish_masked_customers"}
     assert all(r["state"] == "SUCCEEDED" and r["rows"] > 0 for r in runs.values())
+
+
+def test_files_chosen_by_name_list_or_pattern(spark):
+    files = spark.createDataFrame(
+        [("st/o/2024/a.csv", "a.csv"), ("st/o/2024/b.csv", "b.csv"), ("st/o/m.json", "m.json"), ("st/x/a.csv", "a.csv")],
+        "file_path string, file_name string")
+    by_name = {r[0] for r in select_files(files, "st/o/", names=["a.csv", "m.json"]).collect()}
+    by_pattern = {r[0] for r in select_files(files, "st/o/", r"2024/.*[.]csv").collect()}
+    case = {r[0] for r in select_files(files, "st/o/", r".*[.]CSV").collect()}
+    assert by_name == {"st/o/2024/a.csv", "st/o/m.json"}
+    assert by_pattern == {"st/o/2024/a.csv", "st/o/2024/b.csv"} and case == set()
