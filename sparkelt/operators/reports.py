@@ -30,9 +30,15 @@ def run_history(runs: DataFrame, name: str, start: Column, end: Column, limit: i
     return chosen.orderBy(F.col("scheduled_time").desc(), F.col("run_id").desc()).limit(limit)
 
 
-def storage_report(metrics: DataFrame) -> DataFrame:
-    """Bytes in GiB per table with their total, largest first."""
-    gib = {c: F.col(f"{c}_bytes") / F.lit(GIB) for c in ("active", "time_travel", "failsafe")}
+def storage_report(metrics: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Bytes in GiB per table with their total, largest first; with ``by`` (for example
+    ``["table_catalog"]``), the sums per group instead."""
+    kinds = ("active", "time_travel", "failsafe")
+    if by:
+        sums = metrics.groupBy(*by).agg(*[(F.sum(f"{k}_bytes") / F.lit(GIB)).alias(f"{k}_gib") for k in kinds])
+        total = F.col("active_gib") + F.col("time_travel_gib") + F.col("failsafe_gib")
+        return sums.withColumn("total_gib", total).orderBy(F.col("total_gib").desc(), *by)
+    gib = {c: F.col(f"{c}_bytes") / F.lit(GIB) for c in kinds}
     return (metrics.select("id", "table_catalog", "table_schema", "table_name", "is_transient", "deleted",
                            *[v.alias(f"{k}_gib") for k, v in gib.items()])
             .withColumn("total_gib", F.col("active_gib") + F.col("time_travel_gib") + F.col("failsafe_gib"))

@@ -85,3 +85,12 @@ def test_files_chosen_by_name_list_or_pattern(spark):
     case = {r[0] for r in select_files(files, "st/o/", r".*[.]CSV").collect()}
     assert by_name == {"st/o/2024/a.csv", "st/o/m.json"}
     assert by_pattern == {"st/o/2024/a.csv", "st/o/2024/b.csv"} and case == set()
+
+
+def test_storage_report_by_group_sums_the_tables(spark, small_dir):
+    from sparkelt.operators.reports import storage_report
+    metrics = read_table(spark, small_dir, "table_storage")
+    per_table = storage_report(metrics)
+    per_catalog = storage_report(metrics, by=["table_catalog"])
+    assert abs(sum(r["total_gib"] for r in per_table.collect()) - sum(r["total_gib"] for r in per_catalog.collect())) < 1e-9
+    assert per_catalog.count() == metrics.select("table_catalog").distinct().count()
