@@ -8,6 +8,7 @@ batches are drawn.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,12 +20,20 @@ from pyspark.sql import functions as F
 from sparkelt.llm.words import slices
 
 _PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
-_CACHED_WORDS = 1_500_000
-_STOPS = frozenset(".,!?")
+_CACHED_WORDS = 600_000
+_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
 #: How byte-level vocabularies write the bytes that are not printable Latin-1 characters.
 _BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
+def _parts(text: str) -> list[str]:
+    """A text cut at white space and before a single stop after a word. Case does not matter to the
+    tokenizer; the two letters that Python lower-cases by their context keep theirs."""
+    if "\u03a3" not in text and "\u0130" not in text and "<|" not in text:
+        text = text.lower()
+    return _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+
+
 class _Encoder:
     """Token ids, as little-endian unsigned 32-bit bytes, of white-space separated parts of texts.
 
@@ -42,23 +51,14 @@ class _Encoder:
         self.mark, self.mark_id = next((token.content, key) for key, token in special.items())
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def word(self, letters: str) -> bytes:
-        """Ids of one lower-case word, straight from the tokenizer's model."""
-        ids = self.words.get(letters)
-        if ids is None:
-            coded = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = self.words[letters] = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(coded))
-        return ids
+        self.ids = [at.to_bytes(4, "little") for at in range(self.tokenizer.get_vocab_size())]
 
     def learn(self, parts: list[str]) -> None:
-        other = []
+        other, tokenize, ids = [], self.model.tokenize, self.ids
         for part in parts:
-            stop = part[-1:] if part[-1:] in _STOPS else ""
-            letters = (part[:-1] if stop else part).lower()
-            if letters.isalpha() and max(letters) < "\u0250":
-                self.known[part] = self.word(letters) + (self.word(stop) if stop else b"")
+            if part.isalpha() and part.islower() and max(part) < "\u0250":
+                coded = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                self.known[part] = b"".join([ids[token.id] for token in tokenize(coded)])
             else:
                 other.append(part)
         self.learn_other(other)
@@ -76,11 +76,10 @@ class _Encoder:
             self.known[part] = np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        parts = [_parts(text or "") for text in texts]
         new = set().union(*parts).difference(self.known)
         if len(self.known) + len(new) > _CACHED_WORDS:
             self.known.clear()
-            self.words.clear()
             new = set().union(*parts)
         self.learn(list(new))
         return [b"".join(map(self.known.__getitem__, each)) for each in parts]
@@ -117,7 +116,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 4096,
         encoder = _encoder(definition)
         for texts in batches:
             values, found = texts.tolist(), []
-            for first, last in slices(values):
+            for first, last in slices(values, 1 << 20):
                 for ids in encoder.encode(values[first:last]):
                     ids, start, parts = ids + end, 0, []
                     for length in binary_lengths(len(ids) // 4, longest):
