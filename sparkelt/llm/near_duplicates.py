@@ -103,15 +103,16 @@ def _sets(size: int):
 
 
 def _linked(similarity: float):
-    """Links between members of a group, as a forest: what is connected already is not compared."""
+    """Links between members of a group, as a forest: members with one ``root`` are connected already
+    and are not compared."""
     def linked(groups: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in groups:
             found = []
             for members in batch:
-                members = sorted(members, key=lambda m: m["id"])
+                members = sorted({m["id"]: m for m in members}.values(), key=lambda m: m["id"])
                 ids = [m["id"] for m in members]
                 sets = [np.frombuffer(m["shingles"], dtype=np.uint64) for m in members]
-                group, links = list(range(len(ids))), []
+                group, links = [m["root"] for m in members], []
                 for i in range(len(ids)):
                     for j in range(i + 1, len(ids)):
                         small, large = sorted((len(sets[i]), len(sets[j])))
@@ -181,15 +182,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
 
     def links_in(groups: DataFrame) -> DataFrame:
         whole = (groups.select(F.xxhash64("ids").alias("group"), F.explode("ids").alias("id")).join(sets, "id")
-                 .groupBy("group").agg(F.collect_list(F.struct("id", "shingles")).alias("members")))
+                 .groupBy("group").agg(F.collect_list(F.struct("id", F.col("id").alias("root"), "shingles")).alias("members")))
+        return compared(whole)
+
+    def compared(whole: DataFrame) -> DataFrame:
         links = F.pandas_udf(_linked(similarity), "array<struct<a: bigint, b: bigint>>")(F.col("members"))
         return whole.select(F.explode(links).alias("link")).select("link.*").distinct()
 
     links = stored(links_in(groups), "near_duplicates")
     classes = stored(components(links), "near_duplicates")
-    apart = _apart(large, classes, bucket)
-    if not apart.isEmpty():
-        links = stored(links.unionByName(links_in(apart)).distinct(), "near_duplicates")
+    more = stored(compared(_apart(large, classes, sets, bucket)), "near_duplicates")
+    if not more.isEmpty():
+        links = stored(links.unionByName(more).distinct(), "near_duplicates")
         classes = stored(components(links), "near_duplicates")
 
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
@@ -203,17 +207,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_key")
 
 
-def _apart(large: DataFrame, classes: DataFrame, bucket: int) -> DataFrame:
-    """Groups that compare the texts outside a large bucket's main class with the whole bucket:
-    one block of such texts with one block of any, for every two blocks."""
+def _apart(large: DataFrame, classes: DataFrame, sets: DataFrame, bucket: int) -> DataFrame:
+    """``members`` to compare so that the texts outside a large bucket's main class meet the whole
+    bucket: one block of such texts with one block of any, for every two blocks."""
     half = bucket // 2
-    placed = large.join(classes, "id", "left").select("path", "n", "id", F.coalesce("root", "id").alias("root"))
+    placed = large.join(classes, "id", "left").select("path", "id", F.coalesce("root", "id").alias("root"))
     main = (placed.groupBy("path", "root").agg(F.count("*").alias("m")).groupBy("path")
             .agg(F.max(F.struct("m", "root")).alias("main"), F.sum("m").alias("n")).where("main.m < n"))
-    open_paths = placed.drop("n").join(main, "path")
+    open_paths = placed.join(main, "path").join(sets, "id")
     few = open_paths.where("root != main.root").withColumn("n", F.col("n") - F.col("main.m"))
-    ids = F.collect_set("id")
-    outside = few.groupBy("path", _blocks(few, half).alias("block")).agg(ids.alias("some"))
-    inside = open_paths.groupBy("path", _blocks(open_paths, half).alias("block")).agg(ids.alias("others"))
-    return outside.drop("block").join(inside.drop("block"), "path").select(
-        F.array_sort(F.array_union("some", "others")).alias("ids")).where("size(ids) > 1").distinct()
+    members = F.collect_list(F.struct("id", "root", "shingles"))
+    outside = few.groupBy("path", _blocks(few, half).alias("block")).agg(members.alias("some")).drop("block")
+    inside = open_paths.groupBy("path", _blocks(open_paths, half).alias("block")).agg(members.alias("others")).drop("block")
+    return outside.join(inside, "path").select(F.concat("some", "others").alias("members"))

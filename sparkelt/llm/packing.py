@@ -34,55 +34,36 @@ def _parts(text: str) -> list[str]:
     return _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
 
 
-class _Encoder:
+class _Encoder(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, of white-space separated parts of texts.
 
     The tokenizer never joins characters across white space, so a text's ids are those of its
-    parts, and each distinct part is encoded once. Latin words go straight to the tokenizer's
-    model; other new parts go through the tokenizer together, with a special token between them to
-    tell their ids apart."""
+    parts, and each distinct part is encoded once. Lower-case Latin words go straight to the
+    tokenizer's model, all other parts through the whole tokenizer."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.special = [token.content for token in special.values()]
-        self.mark, self.mark_id = next((token.content, key) for key, token in special.items())
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
         self.ids = [at.to_bytes(4, "little") for at in range(self.tokenizer.get_vocab_size())]
 
-    def learn(self, parts: list[str]) -> None:
-        other, tokenize, ids = [], self.model.tokenize, self.ids
-        for part in parts:
-            if part.isalpha() and part.islower() and max(part) < "\u0250":
-                coded = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                self.known[part] = b"".join([ids[token.id] for token in tokenize(coded)])
-            else:
-                other.append(part)
-        self.learn_other(other)
-
-    def learn_other(self, parts: list[str]) -> None:
-        plain = [part for part in parts if not ("<" in part and any(mark in part for mark in self.special))]
-        for at in range(0, len(plain), 2000):
-            some = plain[at:at + 2000]
-            ids = np.array(self.tokenizer.encode(f" {self.mark} ".join(some), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-            data, starts = ids.tobytes(), np.append(0, ends[:-1] + 4)
-            self.known.update(zip(some, [data[i:j] for i, j in zip(starts.tolist(), ends.tolist())]))
-        for part in set(parts).difference(plain):
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-            self.known[part] = np.array(ids, dtype="<u4").tobytes()
+    def __missing__(self, part: str) -> bytes:
+        if part.isalpha() and part.islower() and max(part) < "\u0250":
+            coded = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            found = [token.id for token in self.model.tokenize(coded)]
+        else:
+            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        ids = b"".join([self.ids[at] for at in found])
+        if len(part) <= 64:
+            self[part] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [_parts(text or "") for text in texts]
-        new = set().union(*parts).difference(self.known)
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*parts)
-        self.learn(list(new))
-        return [b"".join(map(self.known.__getitem__, each)) for each in parts]
+        return [b"".join(map(self.__getitem__, _parts(text or ""))) for text in texts]
 
 
 @lru_cache(maxsize=1)
