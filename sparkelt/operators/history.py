@@ -40,7 +40,10 @@ class ChangeLog:
 
     def at_time(self, ts: Column, inclusive: bool = True) -> DataFrame:
         """The state as of ``ts`` (the last version committed at or, if not inclusive, before it)."""
-        return self.snapshot(ch.version_at(self.frame, ts, inclusive))
+        version = ch.version_at(self.frame, ts, inclusive)
+        if self.floor:
+            self._check(int(self.frame.sparkSession.range(1).select(version).first()[0]))
+        return self.snapshot(version)
 
     def before_statement(self, statement_id: str) -> DataFrame:
         """The state just before the write with this statement id; an unknown id raises."""

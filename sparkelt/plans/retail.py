@@ -36,13 +36,14 @@ def stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_sites").select("store_id", "location", "employees")
 
 
-def enrich(df: DataFrame, store_sites: DataFrame, keep=()) -> DataFrame:
-    """Type the text payload and join each row to its store; rows without one are dropped.
+def enrich(df: DataFrame, store_sites: DataFrame, keep=(), how: str = "inner") -> DataFrame:
+    """Type the text payload and join each row to its store; rows without one are dropped, or keep
+    a null store with ``how="left"``.
     ``store_sites`` is a reference table, small enough for the planner to broadcast."""
     typed = df.select("_row_id", *keep, to_bigint(F.col("id")).alias("id"), "product",
                       to_decimal0(F.col("price")).alias("price"), to_bigint(F.col("amount")).alias("amount"),
                       to_bigint(F.col("store_id")).alias("store_id"))
-    return typed.join(store_sites, "store_id").select(*ENRICHED[:1], *keep, *ENRICHED[1:])
+    return typed.join(store_sites, "store_id", how).select(*ENRICHED[:1], *keep, *ENRICHED[1:])
 
 
 # ---- change capture ------------------------------------------------------------------------------
@@ -136,25 +137,29 @@ def merge_conflicts_on_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_conflicts(log.snapshot(200), log.snapshot(480), ["id"]).select("id", "target_rows", "source_rows")
 
 
-def _enriched_parts(spark: SparkSession, data_dir: str):
+def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply only the updates: matched rows take the new image and its store's attributes."""
     log, st = change_log(spark, data_dir), stores(spark, data_dir)
-    target = enrich(log.snapshot(200), st)
-    changes = enrich(log.net_changes(200, 480), st, keep=("_action", "_is_update"))
-    return target, changes
+    return updated(enrich(log.snapshot(200), st), log.net_changes(200, 480), st)
 
 
-def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply only the updates: matched rows take the new image and its store's attributes."""
-    target, changes = _enriched_parts(spark, data_dir)
-    new = changes.where((F.col("_action") == ch.INSERT) & F.col("_is_update")).drop("_action", "_is_update")
+def updated(target: DataFrame, changes: DataFrame, store_sites: DataFrame) -> DataFrame:
+    """``target`` with the new images of updated rows. A new store that is not known leaves the
+    row's location and employees null."""
+    new = enrich(changes.where((F.col("_action") == ch.INSERT) & F.col("_is_update")), store_sites, how="left")
     return merge(target, new, ["_row_id"], [When(True, "update")], source_unique=True)
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the true deletes (not the old halves of updates)."""
-    target, changes = _enriched_parts(spark, data_dir)
-    gone = changes.where((F.col("_action") == ch.DELETE) & ~F.col("_is_update")).drop("_action", "_is_update")
-    return merge(target, gone, ["_row_id"], [When(True, "delete")], source_unique=True)
+    log, st = change_log(spark, data_dir), stores(spark, data_dir)
+    return without_deleted(enrich(log.snapshot(200), st), log.net_changes(200, 480))
+
+
+def without_deleted(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """``target`` without the rows that were deleted, whatever their old image says."""
+    gone = changes.where((F.col("_action") == ch.DELETE) & ~F.col("_is_update"))
+    return target.join(gone.select("_row_id"), "_row_id", "left_anti").select(*target.columns)
 
 
 def enrich_final(images: DataFrame, store_sites: DataFrame) -> DataFrame:
@@ -360,10 +365,12 @@ MERGE_CONFLICTS_SQL = (f"SELECT id, t.n AS target_rows, s.n AS source_rows FROM
                        "USING (id)")
 _COLS = ", ".join(ENRICHED)
 _TARGET = enriched_sql(snap_sql("200"))
-_CHANGES = enriched_sql(net_sql("200", "480"), "s._action, s._is_update")
+_CHANGES = net_sql("200", "480")
+_NEW_IMAGES = enriched_sql(f"(SELECT * FROM {_CHANGES} WHERE _action = 'INSERT' AND _is_update)").replace(
+    "JOIN store_sites", "LEFT JOIN store_sites").replace("st.store_id,", f"{_INT.format(c='s.store_id')} AS store_id,")
 APPLY_UPDATES_SQL = (f"SELECT {_COLS} FROM {_TARGET} t WHERE t._row_id NOT IN (SELECT _row_id FROM {_CHANGES} "
                      f"WHERE _action = 'INSERT' AND _is_update) UNION ALL SELECT {', '.join('c.' + c for c in ENRICHED)} "
-                     f"FROM {_CHANGES} c JOIN {_TARGET} t USING (_row_id) WHERE c._action = 'INSERT' AND c._is_update")
+                     f"FROM {_NEW_IMAGES} c JOIN {_TARGET} t USING (_row_id)")
 APPLY_DELETES_SQL = (f"SELECT {_COLS} FROM {_TARGET} t WHERE t._row_id NOT IN (SELECT _row_id FROM {_CHANGES} "
                      "WHERE _action = 'DELETE' AND NOT _is_update)")
 APPLY_ALL_SQL = f"SELECT {_COLS} FROM {enriched_sql(snap_sql('480'))}"

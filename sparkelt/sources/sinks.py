@@ -1,4 +1,4 @@
-"""Sinks: table writes and delimited exports that read back into the same rows."""
+"""Sinks: delimited exports that read back into the same rows."""
 
 from __future__ import annotations
 
@@ -11,14 +11,6 @@ from .csv import CsvFormat
 from .stage import read_lines
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "append", partition_by: list[str] | None = None) -> None:
-    """Store a result: ``append`` adds rows by name, ``overwrite`` replaces what was there."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def unload_csv(df: DataFrame, path: str, fmt: CsvFormat = CsvFormat(), *, overwrite: bool = False) -> None:
     """Export as delimited files with a header per file. A field is quoted when it holds the
     separator, the quote or a line break, inner quotes are doubled, null is an empty field and

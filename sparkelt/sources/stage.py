@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_wall_clock
@@ -65,6 +65,11 @@ def lines_of(lines: DataFrame, files: DataFrame, max_paths: int = PUSHED_PATHS)
     return lines.join(files.select("file_path"), "file_path", "left_semi")
 
 
+def plain_path(path: Column) -> Column:
+    """A path from file metadata as it is listed: metadata writes spaces and the like as ``%20``."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files as ``file_path, line_number, line``, numbered from 1 within each file.
 
@@ -83,6 +88,6 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     shared_dir(spark)
     splits = splits.select("file_path", "_split", "_first", "_offset").checkpoint()
     return (join_small(raw, splits, ["file_path", "_split"])
-            .select("file_path",
+            .select(plain_path(F.col("file_path")).alias("file_path"),
                     (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_number"),
                     "line"))
