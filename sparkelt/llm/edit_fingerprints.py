@@ -92,7 +92,9 @@ _TEXTS = ("edited_sha256", "fingerprint", "edited_fingerprint")
 def _compare(ids: list, texts: list[str], others: list[str]) -> pd.DataFrame:
     """The report of each text with the one that follows it."""
     new = [edited(text, other) for text, other in zip(texts, others)]
-    own, changed, following = signatures(texts), signatures(new), signatures(others)
+    distinct = {text: at for at, text in enumerate(dict.fromkeys([*texts, *others]))}
+    known, changed = signatures(list(distinct)), signatures(new)
+    own, following = (known[[distinct[text] for text in some]] for some in (texts, others))
     report = pd.DataFrame({
         "doc_id": pd.array(ids, dtype="Int64"), "n_chars": [len(text) for text in texts],
         "edited_sha256": [hashlib.sha256(text.encode("utf-8", "replace")).hexdigest() for text in new],
