@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkelt.llm.words import slices
 
 _PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 150_000
 _STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
 #: How byte-level vocabularies write the bytes that are not printable Latin-1 characters.
 _BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
