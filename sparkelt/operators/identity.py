@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ..partitioning import join_small
-from ..workspace import shared_dir
+from ..workspace import stored
 
 BUCKET_ROWS = 1 << 20
 
@@ -38,7 +37,6 @@ def with_identity(df: DataFrame, name: str, order_by: Sequence[str], *, start: i
     first = F.lit(start) if after is None else (
         (after if isinstance(after, Column) else F.lit(after)) + F.lit(step))
     base = F.coalesce(first, F.lit(start))
-    shared_dir(df.sparkSession)
-    numbered = join_small(keyed, offsets.checkpoint(), "_bkt").withColumn(
+    numbered = keyed.join(stored(offsets, "number_offsets"), "_bkt").withColumn(
         name, (base + F.lit(step) * (F.col("_before") + within - 1)).cast("bigint"))
     return numbered.drop("_bkt", "_before")

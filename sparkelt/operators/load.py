@@ -3,8 +3,8 @@
 ``load`` parses the staged lines of the chosen files by position, checks every loaded field
 against the target schema and returns three frames from the one parse: typed rows, rejects and
 a per-file report. Error policies decide what a bad row does to its file or to the statement.
-``commit`` writes rows, rejects and report, then the ledger, so a rerun of the same files
-finds them loaded and picks up nothing twice.
+``commit`` writes rows, rejects and report under a run's own folder, then the ledger. Readers take
+only runs that the ledger names, so a load that failed half way and is rerun stores no row twice.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_now
 from ..functions.text import to_bigint, to_decimal0
-from ..partitioning import spread_small_input
 from ..schema import TableSpec, default_value
 from ..sources.csv import CsvFormat, parse_lines
 from ..sources.stage import lines_of
@@ -100,12 +99,13 @@ def limit_bytes(files: DataFrame, budget: int) -> DataFrame:
 
 def validate(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvFormat = CsvFormat(), *,
              columns: Sequence[str] | None = None, n_fields: int | None = None,
-             truncate: bool = False) -> DataFrame:
+             truncate: bool = False, parse_tasks: int | None = None) -> DataFrame:
     """One row per data line of the chosen files: ``file_path, row_number``, the typed target
     columns, ``_error_code`` / ``_error_column`` (the line's first error) and ``_record``."""
     loaded = list(columns) if columns is not None else table.names
     expected = n_fields if n_fields is not None else len(loaded)
-    parsed = parse_lines(spread_small_input(lines_of(lines, files)), fmt)
+    chosen = lines_of(lines, files)
+    parsed = parse_lines(chosen.repartition(parse_tasks) if parse_tasks else chosen, fmt)
     checks: list[tuple[Column, str, str | None]] = [(F.col("_nfields") != F.lit(expected), FIELD_COUNT, None)]
     typed: dict[str, Column] = {}
     for pos, name in enumerate(loaded):
@@ -150,7 +150,7 @@ def _file_counts(checked: DataFrame) -> DataFrame:
 
 def load(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvFormat = CsvFormat(), *,
          on_error: str | SkipFile = "continue", columns: Sequence[str] | None = None,
-         n_fields: int | None = None, truncate: bool = False,
+         n_fields: int | None = None, truncate: bool = False, parse_tasks: int | None = None,
          transform: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
     """Load the chosen staged files into ``table`` by position.
 
@@ -158,8 +158,10 @@ def load(lines: DataFrame, files: DataFrame, table: TableSpec, fmt: CsvFormat =
     row (see ``check_abort``), ``SkipFile(..)`` drops every row of a file over its threshold.
     ``columns`` loads the leading fields into those target columns only; ``truncate`` cuts
     overlong text instead of rejecting it; ``transform`` derives columns from the typed rows.
+    ``parse_tasks`` deals the lines out to so many tasks first, for stages that come in few splits.
     """
-    checked = validate(lines, files, table, fmt, columns=columns, n_fields=n_fields, truncate=truncate)
+    checked = validate(lines, files, table, fmt, columns=columns, n_fields=n_fields, truncate=truncate,
+                       parse_tasks=parse_tasks)
     return _outcome(checked, files, table, on_error, transform)
 
 
@@ -239,20 +241,25 @@ class LoadTarget:
 
     def read_ledger(self, spark: SparkSession, history: DataFrame | None = None) -> DataFrame | None:
         from ..tables import path_exists
-        own = spark.read.parquet(self.ledger) if path_exists(spark, self.ledger) else None
+        own = spark.read.parquet(self.ledger).select(*LEDGER_COLUMNS) if path_exists(spark, self.ledger) else None
         if history is None:
             return own
         return history.select(*LEDGER_COLUMNS) if own is None else history.select(*LEDGER_COLUMNS).unionByName(own)
 
+    def committed(self, spark: SparkSession, path: str) -> DataFrame:
+        """What finished loads stored in ``path`` (the table, its quarantine or its reports)."""
+        runs = spark.read.parquet(self.ledger).select("load_run").distinct()
+        return spark.read.parquet(path).join(runs, "load_run", "left_semi").drop("load_run")
+
 
 def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger: DataFrame | None) -> DataFrame:
     """Write rows, rejects (tagged with the file's load id) and the report, then the ledger rows.
 
     The parsed lines are stored once (and removed afterwards), so the raw text is parsed once.
-    The ledger goes last: files count as loaded only once their rows are stored. Returns the new
-    ledger rows as written.
+    The ledger goes last: files count as loaded, and their rows are read (``LoadTarget.committed``),
+    only once everything is stored. Returns the new ledger rows as written.
     """
-    run = uuid.uuid4().hex
+    run = f"run-{uuid.uuid4().hex}"
     parsed = f"{target.table}_parsed/{run}"
     owned = not result.is_staged
     result = result.staged(parsed)
@@ -260,11 +267,12 @@ def commit(spark: SparkSession, result: LoadResult, target: LoadTarget, ledger:
     staged = f"{target.ledger}_staged/{run}"
     entries.write.parquet(staged)
     entries = spark.read.parquet(staged)
-    result.rows.write.mode("append").parquet(target.table)
+    folder = f"load_run={run}"
+    result.rows.write.parquet(f"{target.table}/{folder}")
     (result.rejects.join(entries.select("file_path", "load_id"), "file_path", "left")
-     .write.mode("append").parquet(target.quarantine))
-    entries.select(*REPORT_COLUMNS, "load_id").write.mode("append").parquet(target.reports)
-    entries.write.mode("append").parquet(target.ledger)
+     .write.parquet(f"{target.quarantine}/{folder}"))
+    entries.select(*REPORT_COLUMNS, "load_id").write.parquet(f"{target.reports}/{folder}")
+    entries.withColumn("load_run", F.lit(run)).write.mode("append").parquet(target.ledger)
     if owned:
         remove_folder(spark, parsed)
     return entries

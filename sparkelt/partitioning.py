@@ -1,32 +1,10 @@
-"""Partition sizing for CPU-heavy row work, and joins of per-file tables to row data."""
+"""Size estimates that decide how many files a layout gets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-SMALL_INPUT_BYTES = 256 << 20
-BROADCAST_ROWS = 2_000_000
 
 
 def planned_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a frame (no job runs)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Spread a small input (by the optimizer's size estimate) over all cores before expensive
-    per-row work such as text parsing: a small file or a single Parquet row group is otherwise
-    parsed by one task. Shuffling it costs little; larger inputs, which come in many splits
-    anyway, are returned unchanged and nothing is shuffled."""
-    if planned_bytes(df) > limit:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a per-file or per-bucket table (an aggregate, one row per file, split or bucket) to
-    row data. Its size is counted first: within ``max_rows`` it is broadcast, so the row data is
-    not shuffled at all; beyond that the planner's shuffle join takes over."""
-    rows = small.count()
-    return big.join(F.broadcast(small) if rows <= max_rows else small, on, how)

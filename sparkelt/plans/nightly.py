@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import masking as m
 from ..operators.load import commit
-from ..operators.summary import refresh, summarize
+from ..operators.summary import refresh_from_log, summarize
 from ..tables import read_table
 from ..workspace import new_workspace, table_path
 from . import items, orders, people, retail
@@ -74,7 +74,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
             out = fn()
             rows, state = out.count(), "SUCCEEDED"
         except Exception as exc:
-            out, rows, state = None, 0, f"FAILED: {type(exc).__name__}"
+            out, rows, state = None, 0, f"FAILED: {type(exc).__name__}: {exc}"
         log.append((name, table, rows, state, started, datetime.now(timezone.utc).replace(tzinfo=None)))
         return out
 
@@ -82,7 +82,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         _, result = orders._load(spark, data_dir)
         target = load_target(spark, "nightly_orders", orders.SCHEMA_NAME, orders.TABLE_NAME, workspace=ws)
         commit(spark, result, target, read_table(spark, data_dir, "load_ledger"))
-        return spark.read.parquet(target.table)
+        return target.committed(spark, target.table)
 
     def item_dimension() -> DataFrame:
         path = table_path(ws, "items_dim_scd2")
@@ -103,8 +103,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         half = last // 2
         first = table_path(ws, "store_summary_built")
         summarize(log_rows.snapshot(half), retail.STORE_SUMMARY).write.parquet(first)
-        fresh = refresh(spark.read.parquet(first), log_rows.snapshot(last), log_rows.net_changes(half, last),
-                        retail.STORE_SUMMARY)
+        fresh = refresh_from_log(spark.read.parquet(first), log_rows, half, last, retail.STORE_SUMMARY)
         path = table_path(ws, "store_summary")
         fresh.write.parquet(path)
         return spark.read.parquet(path)

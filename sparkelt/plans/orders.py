@@ -19,7 +19,7 @@ from ..operators.sampling import sample_files
 from ..schema import Field, spec
 from ..sources.csv import CsvFormat, split_record
 from ..sources.sinks import read_csv_export, unload_csv
-from ..sources.stage import csv_files
+from ..sources.stage import csv_files, scan_only
 from ..tables import read_table
 from ..workspace import new_workspace, table_path
 from . import sqltext
@@ -50,14 +50,10 @@ def _load(spark: SparkSession, data_dir: str, *, force: bool = False, files: Dat
     return st, load(st.lines, files, ORDERS, ORDERS_CSV, **options)
 
 
-def _committed(spark: SparkSession, data_dir: str, job: str, result: LoadResult) -> str:
+def _rows_written(spark: SparkSession, data_dir: str, job: str, result: LoadResult) -> DataFrame:
     target = load_target(spark, job, SCHEMA_NAME, TABLE_NAME)
     commit(spark, result, target, ledger(spark, data_dir))
-    return target.table
-
-
-def _rows_written(spark: SparkSession, data_dir: str, job: str, result: LoadResult) -> DataFrame:
-    return spark.read.parquet(_committed(spark, data_dir, job, result)).select(*ROW_COLUMNS)
+    return target.committed(spark, target.table).select(*ROW_COLUMNS)
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +67,7 @@ def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     _, result = _load(spark, data_dir)
     target = load_target(spark, "orders_rejects", SCHEMA_NAME, TABLE_NAME)
     commit(spark, result, target, ledger(spark, data_dir))
-    return spark.read.parquet(target.quarantine).select(
+    return target.committed(spark, target.quarantine).select(
         "file_path", "row_number", "column_name", "error_code", "rejected_record")
 
 
@@ -182,17 +178,17 @@ def autoincrement_load(spark: SparkSession, data_dir: str, split_at: str = "2024
     target = load_target(spark, "orders_autoincrement_load", SCHEMA_NAME, TABLE_NAME)
     history = ledger(spark, data_dir)
     cut = F.lit(split_at).cast("timestamp_ntz")
-    numbered = f"{target.table}_numbered"
+    columns = ["seq", "file_path", "row_number", "order_id", "amount"]
     for first in (True, False):
         files = pending_files(order_files(st), target.read_ledger(spark, history), TABLE_NAME)
         files = files.where(F.col("modified_at") < cut) if first else files
-        result = load(st.lines, files, ORDERS, ORDERS_CSV).staged(f"{numbered}_parsed/{'first' if first else 'second'}")
-        after = None if first else spark.read.parquet(numbered).select(F.max("seq")).scalar()
-        rows = with_identity(result.rows, "seq", ["file_path", "row_number"], after=after)
-        rows.select("seq", "file_path", "row_number", "order_id", "amount").write.mode("append").parquet(numbered)
+        parsed = f"{target.table}_parsed_{'first' if first else 'second'}"
+        result = load(st.lines, files, ORDERS, ORDERS_CSV).staged(parsed)
+        after = None if first else target.committed(spark, target.table).select(F.max("seq")).scalar()
+        result.rows = with_identity(result.rows, "seq", ["file_path", "row_number"], after=after).select(*columns)
         commit(spark, result, target, target.read_ledger(spark, history))
-    remove_folder(spark, f"{numbered}_parsed")
-    return spark.read.parquet(numbered)
+        remove_folder(spark, parsed)
+    return target.committed(spark, target.table).select(*columns)
 
 
 def unload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +203,7 @@ def block_sample(spark: SparkSession, data_dir: str, percent: float = 10.0, seed
     """Whole orders files chosen with probability ``percent``/100 by seed and path; only they are read."""
     st = stage(spark, data_dir)
     chosen = sample_files(order_files(st), percent, seed)
-    return load(st.lines, chosen, ORDERS, ORDERS_CSV).rows.select(*ROW_COLUMNS)
+    return load(scan_only(st.lines, chosen), chosen, ORDERS, ORDERS_CSV).rows.select(*ROW_COLUMNS)
 
 
 def select_stage_files(spark: SparkSession, data_dir: str, folder: str = ORDERS_FOLDER,

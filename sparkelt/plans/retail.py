@@ -19,7 +19,7 @@ from ..operators.history import ChangeLog, expire, open_retained, record_cutoff
 from ..operators.history import branch as branch_log
 from ..operators.history import restore as restore_changes
 from ..operators.merge import When, delete, merge, merge_conflicts, truncate, update
-from ..operators.summary import SummarySpec, refresh, summarize
+from ..operators.summary import SummarySpec, refresh_from_log, summarize
 from ..tables import read_table
 from ..workspace import new_workspace, table_path
 from .common import utc
@@ -252,7 +252,7 @@ def summary_refresh(spark: SparkSession, data_dir: str, built_at: int = 300, unt
     stored = table_path(new_workspace(spark, "retail_summary_refresh"), "store_summary")
     # the stored summary is replaced by writing its next version; readers take the newest
     write_once(spark, summarize(log.snapshot(built_at), STORE_SUMMARY), stored, 0)
-    fresh = refresh(latest(spark, stored), log.snapshot(until), log.net_changes(built_at, until), STORE_SUMMARY)
+    fresh = refresh_from_log(latest(spark, stored), log, built_at, until, STORE_SUMMARY)
     write_once(spark, fresh, stored, 1)
     return latest(spark, stored)
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_wall_clock
-from ..partitioning import join_small
-from ..workspace import shared_dir
+from ..workspace import stored
 
 FILE_COLUMNS = ["file_path", "file_name", "file_size", "modified_at"]
 
@@ -52,17 +51,16 @@ def csv_files(files: DataFrame, folder: str) -> DataFrame:
     return select_files(files, folder, r".*[.]csv")
 
 
-PUSHED_PATHS = 10_000
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the chosen files only."""
+    return lines.join(files.select("file_path"), "file_path", "left_semi")
 
 
-def lines_of(lines: DataFrame, files: DataFrame, max_paths: int = PUSHED_PATHS) -> DataFrame:
-    """The lines of the chosen files only. A file list of at most ``max_paths`` paths becomes a
-    filter on the scan itself, so Parquet skips row groups and partitions of other files; a longer
-    list is applied as a semi-join the planner can broadcast."""
-    chosen = files.select("file_path").distinct().limit(max_paths + 1).collect()
-    if len(chosen) <= max_paths:
-        return lines.where(F.col("file_path").isin([r[0] for r in chosen]))
-    return lines.join(files.select("file_path"), "file_path", "left_semi")
+def scan_only(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """As ``lines_of``, with the paths as a filter on the scan itself, so Parquet skips row groups
+    and partitions of other files. For short file lists, such as a sample: the paths pass through
+    the driver."""
+    return lines.where(F.col("file_path").isin([row[0] for row in files.select("file_path").distinct().collect()]))
 
 
 def plain_path(path: Column) -> Column:
@@ -85,9 +83,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     splits = raw.groupBy("file_path", "_split").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    shared_dir(spark)
-    splits = splits.select("file_path", "_split", "_first", "_offset").checkpoint()
-    return (join_small(raw, splits, ["file_path", "_split"])
+    splits = stored(splits.select("file_path", "_split", "_first", "_offset"), "line_offsets")
+    return (raw.join(splits, ["file_path", "_split"])
             .select(plain_path(F.col("file_path")).alias("file_path"),
                     (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_number"),
                     "line"))

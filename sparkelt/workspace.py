@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,5 +39,13 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """A frame written to the shared folder and read back: it is computed once, and the planner
+    knows its size."""
+    path = f"{new_workspace(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(workspace: str, name: str) -> str:
     return f"{workspace}/{name}"

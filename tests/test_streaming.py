@@ -11,6 +11,8 @@ from sparkelt.plans.employees import EMPLOYEES, EMPLOYEES_CSV
 from sparkelt.plans.items import ATTRS, ITEMS, ITEMS_CSV, KEYS
 from sparkelt.streaming import batches
 from sparkelt.streaming.chain import copy_new_rows
+from sparkelt.operators.history import ChangeLog
+from sparkelt.operators.summary import SummarySpec, refresh_from_log, summarize
 from sparkelt.streaming.changes import consume, log_stream, sync_target
 from sparkelt.streaming.dimensions import current_dimension, maintain_scd2, merge_batch
 from sparkelt.streaming.ingest import IngestTarget, backfill, ingest, load_batch
@@ -133,6 +135,20 @@ def test_sync_runs_only_on_new_versions_and_matches_the_log(spark, scratch):
     run()
     state = {r["_row_id"]: r["product"] for r in batches.latest(spark, f"{scratch}/t").collect()}
     assert state == {1: "a2", 3: "c"} and len(batches.batches(spark, f"{scratch}/runs")) == 2
+    # a copy of the first version that arrives late changes nothing
+    log.where("_version = 1").write.mode("append").partitionBy("_version").parquet(f"{scratch}/log")
+    run()
+    assert {r["_row_id"]: r["product"] for r in batches.latest(spark, f"{scratch}/t").collect()} == state
+
+
+def test_summary_refresh_does_not_trust_delete_images(spark):
+    # made-up log: the DELETE of row 1 lost its product
+    log = _log(spark, [(1, 1, "INSERT", False, "a"), (2, 1, "INSERT", False, "a"), (3, 1, "INSERT", False, "b"),
+                       (1, 2, "DELETE", False, None)])
+    by_product = SummarySpec({"product": lambda: F.col("product")}, {"n": lambda: F.count("*")})
+    history = ChangeLog(log)
+    fresh = refresh_from_log(summarize(history.snapshot(1), by_product), history, 1, 2, by_product)
+    assert sorted(map(tuple, fresh.collect())) == [("a", 1), ("b", 1)]
 
 
 def test_consumers_keep_their_own_positions(spark, scratch):
