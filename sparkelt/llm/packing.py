@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from sparkelt.llm.words import slices
 
 _PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
-_CACHED_WORDS = 150_000
-_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+_CACHED_WORDS = 300_000
+_STOP = re.compile(r"([.,])(?<=[^\W_][.,])(?=[ \n])")
 #: How byte-level vocabularies write the bytes that are not printable Latin-1 characters.
 _BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
+_LATIN = {letter: "".join(chr(_BYTE_LETTERS.get(byte, byte)) for byte in chr(letter).encode()) for letter in range(0x250)}
 
 
 def _parts(text: str) -> list[str]:
@@ -38,8 +39,9 @@ class _Encoder(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, of white-space separated parts of texts.
 
     The tokenizer never joins characters across white space, so a text's ids are those of its
-    parts, and each distinct part is encoded once. Lower-case Latin words go straight to the
-    tokenizer's model, all other parts through the whole tokenizer."""
+    parts, and each distinct part is encoded once while it is remembered. When the memory is full it
+    becomes ``older``, from which parts still in use are taken back. Lower-case Latin words go
+    straight to the tokenizer's model, all other parts through the whole tokenizer."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -47,17 +49,20 @@ class _Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
         self.ids = [at.to_bytes(4, "little") for at in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, part: str) -> bytes:
-        if part.isalpha() and part.islower() and max(part) < "\u0250":
-            coded = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            found = [token.id for token in self.model.tokenize(coded)]
-        else:
-            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        ids = self.older.get(part)
+        if ids is None:
+            if part.isalpha() and part.islower() and max(part) < "\u0250":
+                found = [token.id for token in self.model.tokenize(part if part.isascii() else part.translate(_LATIN))]
+            else:
+                found = self.tokenizer.encode(part, add_special_tokens=False).ids
+            ids = b"".join([self.ids[at] for at in found])
         if len(self) >= _CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = b"".join([self.ids[at] for at in found])
         if len(part) <= 64:
             self[part] = ids
         return ids
@@ -96,15 +101,16 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 4096,
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(definition)
         for texts in batches:
-            values, found = texts.tolist(), []
+            values = texts.tolist()
             for first, last in slices(values, 1 << 20):
+                found = []
                 for ids in encoder.encode(values[first:last]):
                     ids, start, parts = ids + end, 0, []
                     for length in binary_lengths(len(ids) // 4, longest):
                         parts.append({"start": start, "length": length, "ids": ids[4 * start:4 * (start + length)]})
                         start += length
                     found.append(parts)
-            yield pd.Series(found)
+                yield pd.Series(found)
 
     made = ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")
     kept = [F.col(f"`{name}`") for name in docs.columns if name != text and name.lower() not in made]
