@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 GIB = float(1 << 30)
 
 
-def load_history(ledger: DataFrame, schema_name: str, table_name: str, errors_only: bool = True) -> DataFrame:
-    """Loads into one table, newest first (by load time, then load id)."""
+def load_history(ledger: DataFrame, schema_name: str, table_name: str, errors_only: bool = True,
+                 since: Column | None = None) -> DataFrame:
+    """Loads into one table, newest first (by load time, then load id); with ``since`` only those
+    from that time on."""
     rows = ledger.where((F.col("schema_name") == schema_name) & (F.col("table_name") == table_name))
     if errors_only:
         rows = rows.where(F.col("error_count") > 0)
+    if since is not None:
+        rows = rows.where(F.col("last_load_time") >= since)
     return rows.orderBy(F.col("last_load_time").desc(), F.col("load_id").desc())
 
 

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators.load import validate
 from ..schema import TableSpec
 from .csv import CsvFormat
-from .stage import read_lines
 
 
 def unload_csv(df: DataFrame, path: str, fmt: CsvFormat = CsvFormat(), *, overwrite: bool = False) -> None:
@@ -23,8 +20,10 @@ def unload_csv(df: DataFrame, path: str, fmt: CsvFormat = CsvFormat(), *, overwr
 
 
 def read_csv_export(spark: SparkSession, path: str, table: TableSpec, fmt: CsvFormat = CsvFormat()) -> DataFrame:
-    """Read exported files back with the load's parsing and typing (bad lines are dropped)."""
-    lines = read_lines(spark, f"{path.rstrip('/')}/*.csv")
-    files = lines.select("file_path").distinct()
-    checked = validate(lines, files, table, fmt)
-    return checked.where(F.col("_error_code").isNull()).select(*table.names)
+    """Read exported files back into the rows that were exported, line breaks within fields included.
+    A file is read by one task, as it was written by one. A field that does not fit its type is an error;
+    a text of one NUL character comes back as null."""
+    return (spark.read.schema(table.ddl()).option("header", True).option("multiLine", True).option("mode", "FAILFAST")
+            .option("sep", fmt.sep).option("quote", fmt.quote).option("escape", fmt.quote)
+            .option("nullValue", "\0").option("emptyValue", "")  # apart, so that empty text is not null
+            .csv(path))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkelt.operators.history import ChangeLog, HistoryUnavailable
+from sparkelt.operators.reports import load_history
 from sparkelt.plans import people, retail
 from sparkelt.sources.stage import read_lines
 
@@ -54,3 +55,12 @@ def test_lines_carry_the_listed_path(spark, scratch):
 def test_hidden_columns_cannot_be_filtered_on(spark, small_dir):
     with pytest.raises(Exception, match="email"):
         people.restricted_view(spark, small_dir).where("email is not null").count()
+
+
+def test_load_history_from_a_time_on(spark):
+    rows = [(1, "s", "t", 1, dt.datetime(2024, 1, 1)), (2, "s", "t", 0, dt.datetime(2024, 1, 3)), (3, "s", "t", 2, dt.datetime(2024, 1, 2)),
+            (4, "s", "t", 1, dt.datetime(2024, 1, 4)), (5, "s", "other", 1, dt.datetime(2024, 1, 4))]
+    ledger = spark.createDataFrame(rows, "load_id int, schema_name string, table_name string, error_count int, last_load_time timestamp_ntz")
+    since = F.lit(dt.datetime(2024, 1, 2)).cast("timestamp_ntz")
+    assert [row.load_id for row in load_history(ledger, "s", "t", since=since).collect()] == [4, 3]
+    assert [row.load_id for row in load_history(ledger, "s", "t", errors_only=False, since=since).collect()] == [4, 2, 3]
