@@ -8,19 +8,40 @@ the month, address ranges). Everything is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+#: Country codes of one and of two digits; all others have three.
+_COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+_GAP = r"[ ./-]?"
+#: Numbers with a country code. Where a country has one length, no digit after it belongs to the number.
+_ABROAD = (rf"(?:\+|00(?=[1-9][0-9]{{0,2}}[ ./-])){_GAP}(?:[17](?:{_GAP}[()]?[ ]?[0-9]){{10}}"
+           rf"|(?:27|3[134]|4[018]|61){_GAP}(?:\(0\){_GAP})?[0-9](?:{_GAP}[0-9]){{8}}"
+           rf"|(?:4[57]|65){_GAP}[0-9](?:{_GAP}[0-9]){{7}}"
+           rf"|(?!1|7|27|3[134]|4[01578]|6[15])[2-9][0-9]{{1,2}}{_GAP}(?:\(0?[0-9]{{0,4}}\){_GAP})?[0-9](?:{_GAP}[0-9]){{5,11}})")
+#: Numbers with a leading zero in place of the country code, in pairs or after an area code.
+_INLAND = r"0[1-9](?:[ .-]?[0-9]{2}){4}|(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}(?: ?[/-] ?| ))[0-9]{3,4}[ -]?[0-9]{3,5}"
 _ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE = (r"[0-9]{4}(?:-[0-9]{2}-|\.[0-9]{2}\.)[0-9]{2}|(?<!/)[0-9]{4}/[0-9]{2}/[0-9]{2}(?!/)"
+         r"|[0-9]{1,2}(?:\. ?[0-9]{1,2}\. ?|(?<!/[0-9]{1,2})/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}")
 _SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
-_SECRET = r"AKIA[A-Z0-9]{16}|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+"
+#: Characters of an account number (IBAN) after the check digits, by country.
+_ACCOUNTS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    21: "LY|PT|ST", 22: "IS|TR", 23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU"}
+_ACCOUNT = "(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(f"(?:{names})[0-9]{{2}}(?: ?[A-Z0-9]){{{size}}}" for size, names in _ACCOUNTS.items()) + ")"
+_SECRET_WORD = r"(?i:password|token)"
+_SECRET = rf"AKIA[A-Z0-9]{{16}}|(?<={_SECRET_WORD} {{0,1}}[=:] {{0,1}}[\"'])[^\s\"']+|(?<={_SECRET_WORD}=)[^\s\"']+"
 
 #: Candidates: what could be personal data and is not part of a longer number or word.
-CANDIDATE = rf"(?<![A-Za-z0-9_@]|[0-9][.-])(?:{_EMAIL}|{_DATE}|{_SOCIAL}|{_PHONE}|{_ADDRESS}|{_CARD}|{_SECRET})(?![A-Za-z0-9_@]|[.-][0-9])"
+CANDIDATE = rf"(?<![A-Za-z0-9_@]|[0-9][.-])(?:{_EMAIL}|{_ACCOUNT}|{_DATE}|{_SOCIAL}|{_PHONE}|{_ABROAD}|{_INLAND}|{_ADDRESS}|{_CARD}|{_SECRET})(?![A-Za-z0-9_@]|[.-][0-9])"
 
 _ROUNDS = 4
 
@@ -44,13 +65,18 @@ def feistel(left: Column, right: Column, lefts: Column, rights: Column, key: Col
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, one)
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _refill(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced in order; separators stay."""
-    between = F.split(value, "[0-9]", -1)
+def _refill(value: Column, digits: Column, kind: str = "[0-9]") -> Column:
+    """``value`` with its digits (or characters of another ``kind``) replaced in order; separators stay."""
+    between = F.split(value, kind, -1)
     return F.array_join(F.transform(between, lambda gap, at: F.concat(gap, F.substring(digits, at + 1, F.lit(1)))), "")
 
 
@@ -96,13 +122,87 @@ def _address(value: Column, key: Column) -> Column:
     return F.concat_ws(".", *[b.cast("string") for b in bytes_of])
 
 
+def _dialled(value: Column, key: Column) -> Column:
+    """The country code or leading zero stays, and so does the first digit after it (the kind of
+    number). The others do not depend on the country code, so both ways to write a number agree."""
+    digits = _digits(value)
+    code = F.when(value.startswith("+") | value.startswith("00"), F.regexp_extract(digits, f"^(?:00)?(?:{_COUNTRY}|[0-9]{{3}})", 0)).otherwise(F.lit(""))
+    kept = F.length(code) + F.length(F.regexp_extract(F.substring(digits, F.length(code) + 1, F.length(digits)), "^0?", 0)) + 1
+    rest = F.substring(digits, kept + 1, F.length(digits))
+    half = F.floor(F.length(rest) / 2)
+    a, b = F.substring(rest, F.lit(1), half), F.substring(rest, half + 1, F.length(rest) - half)
+    new = feistel(a, b, F.pow(F.lit(10), F.length(a)).cast("long"), F.pow(F.lit(10), F.length(b)).cast("long"), key, "dialled")
+    return _once(new, lambda pair: _refill(value, F.concat(
+        F.substring(digits, F.lit(1), kept), _padded(pair["l"], F.length(a)), _padded(pair["r"], F.length(b)))))
+
+
 def _date(value: Column, key: Column) -> Column:
-    """Days move within their block of 65,536 days; the blocks meet on 1900-01-01."""
-    origin = F.lit("1900-01-01").cast("date")
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), origin)
-    block, within, size = F.floor(day / 65536), F.pmod(day, F.lit(65536)), F.lit(256).cast("long")
-    new = feistel(F.floor(within / 256), within % 256, size, size, key, "date")
-    return F.date_format(F.date_add(origin, (block * 65536 + new["l"] * 256 + new["r"]).cast("int")), "yyyy-MM-dd")
+    """Dates move within 1720 to 1899 or 1900 to 2079; one that is not in the calendar stays.
+
+    Days up to the 12th and later days are permuted apart. So a date whose day and month could be
+    exchanged stays one, any other keeps its order, and one date gets one pseudonym in every format.
+    """
+    parts = F.transform(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)), lambda part: part.cast("int"))
+    year_first = value.rlike("^[0-9]{4}")
+
+    def ordered(p: Column) -> Column:
+        day_first = ~year_first & ((p[0] > 12) | (value.contains(".") & (p[1] <= 12)))
+        return F.struct(F.when(year_first, p[0]).otherwise(p[2]).alias("y"), F.when(year_first | day_first, p[1]).otherwise(p[0]).alias("m"),
+                        F.when(year_first, p[2]).when(day_first, p[0]).otherwise(p[1]).alias("d"), day_first.alias("day_first"))
+
+    def moved(date: Column) -> Column:
+        text = F.concat_ws("-", _padded(date["y"], 4), _padded(date["m"], 2), _padded(date["d"], 2))
+        real = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).isNotNull() & date["y"].between(1720, 2079)
+        return F.when(real, _once(_moved_date(date, key), lambda new: _written_date(value, new, year_first, date["day_first"]))).otherwise(value)
+    return _once(_once(parts, ordered), moved)
+
+
+def _moved_date(date: Column, key: Column) -> Column:
+    start = F.when(date["y"] < 1900, 1720).otherwise(1900)
+    origin = F.make_date(start, F.lit(1), F.lit(1))
+    months = (date["y"] - start) * 12 + date["m"] - 1
+
+    def named(count: Column, day: Column) -> Column:
+        return F.struct((start + F.floor(count / 12)).cast("long").alias("y"), (count % 12 + 1).cast("long").alias("m"), day.cast("long").alias("d"))
+
+    def before(count: Column) -> Column:
+        """Late days before a month. Both spans have 152 * 262 of them."""
+        return F.datediff(F.add_months(origin, count.cast("int")), origin) - count * 12
+
+    def late_date(number: Column) -> Column:
+        near = F.floor(number * 2160 / 39824)
+        found = F.filter(F.sequence(F.greatest(near - 2, F.lit(0).cast("long")), near + 2), lambda count: before(count) <= number)
+        return _once(F.array_max(found), lambda count: named(count, number - before(count) + 13))
+
+    early = feistel(months, date["d"] - 1, F.lit(2160).cast("long"), F.lit(12).cast("long"), key, "early")
+    at = before(months) + date["d"] - 13
+    late = feistel(F.floor(at / 262), at % 262, F.lit(152).cast("long"), F.lit(262).cast("long"), key, "late")
+    return F.when(date["d"] <= 12, _once(early, lambda new: named(new["l"], new["r"] + 1))).otherwise(
+        _once(_once(late, lambda new: new["l"] * 262 + new["r"]), late_date))
+
+
+def _written_date(value: Column, date: Column, year_first: Column, day_first: Column) -> Column:
+    """A date in the format of ``value``."""
+    short = value.rlike("(^|[^0-9])[0-9]([^0-9]|$)")
+    month, day = (F.when(short, date[name].cast("string")).otherwise(_padded(date[name], 2)) for name in ("m", "d"))
+    year, gaps = date["y"].cast("string"), F.split(value, "[0-9]+", -1)
+    return (F.when(year_first, F.concat(year, gaps[1], month, gaps[2], day)).when(day_first, F.concat(day, gaps[1], month, gaps[2], year))
+            .otherwise(F.concat(month, gaps[1], day, gaps[2], year)))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number without spaces modulo 97, letters read as 10 to 35; 1 if it is valid."""
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, char: F.when(
+        char.between("0", "9"), rest * 10 + F.ascii(char) - 48).otherwise(rest * 100 + F.ascii(char) - 55) % 97)
+
+
+def _account(value: Column, key: Column) -> Column:
+    """The country stays, the check digits are computed anew."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, body = F.substring(plain, 1, 2), _letters(F.substring(plain, F.lit(5), F.length(plain)), key, "account")
+    new = _once(body, lambda moved: F.concat(country, _padded(98 - _remainder(F.concat(country, F.lit("00"), moved)), 2), moved))
+    return F.when(_remainder(plain) == 1, _once(new, lambda account: _refill(value, account, "[A-Z0-9]"))).otherwise(value)
 
 
 def _social(value: Column, key: Column) -> Column:
@@ -138,15 +238,16 @@ def _letters(value: Column, key: Column, label: str) -> Column:
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one candidate; a value that fails its format's validation stays."""
     octets = F.forall(F.split(value, "[.]"), lambda part: part.cast("int") <= 255)
-    day = F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))
-    in_range = day.between(F.lit("1721-01-01").cast("timestamp"), F.lit("2078-12-31").cast("timestamp"))
+    american = value.rlike(rf"^(?:{_PHONE})$") & ~value.startswith("+") | value.rlike(r"^(?:\+|00)[ ./-]?1")
     name = F.substring_index(value, "@", 1)
     return (F.when(value.contains("@") & value.rlike(f"^{_EMAIL}$"),
                    F.concat(_letters(name, key, "email"), F.substring(value, F.length(name) + 1, F.length(value))))
-            .when(value.rlike(f"^{_DATE}$"), F.when(in_range, _date(value, key)).otherwise(value))
+            .when(value.rlike(f"^{_ACCOUNT}$"), _account(value, key))
+            .when(value.rlike(f"^(?:{_DATE})$"), _date(value, key))
             .when(value.rlike(f"^{_SOCIAL}$"), _social(value, key))
             .when(value.rlike(f"^{_ADDRESS}$"), F.when(octets, _address(value, key)).otherwise(value))
-            .when(value.rlike(f"^{_PHONE}$"), _phone(value, key))
+            .when(american, _phone(value, key))
+            .when(value.rlike(f"^(?:{_PHONE}|{_ABROAD}|{_INLAND})$"), _dialled(value, key))
             .when(value.rlike(f"^{_CARD}$"), F.when(_check_sum(_digits(value)) % 10 == 0, _card(value, key)).otherwise(value))
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _letters(F.substring(value, 5, 16), key, "secret")))
             .otherwise(_letters(value, key, "secret")))
@@ -159,7 +260,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", found: str | Non
     secret = F.lit(key)
     column = F.col(f"`{text}`")
     values = F.regexp_extract_all(column, F.lit(CANDIDATE), F.lit(0))
-    relevant = column.rlike("[0-9@]|password=|token = ")
+    relevant = column.rlike(f"[0-9@]|{_SECRET_WORD}")
     parts, news, olds = "_pieces", "_pseudonyms", "_values"
     cut = docs.withColumn(olds, F.when(relevant, values))
     cut = cut.withColumn(news, F.transform(olds, lambda value: pseudonym(value, secret)))

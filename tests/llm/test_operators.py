@@ -146,6 +146,31 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d - 9 if d > 9 else d for d in digits) % 10 == 0
 
 
+def test_pseudonyms_cover_international_formats(spark):
+    # made-up personal data and secrets
+    values = ["+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "01 23 45 67 89", "+15551234567", "(555) 123-4567",
+              "+49 30 1234567", "28.02.1999", "28/02/1999", "02/28/1999", "1999-02-28", "3.4.1985", "DE89 3704 0044 0532 0130 00",
+              "GB29NWBK60161331926819", "BE68 5390 0754 7034", 'TOKEN = "9233A8BC77"', "Password=Xy12abc", "31.02.1999", "DE88 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame([(i, f"see {value} BANK") for i, value in enumerate(values)], "doc_id int, text string")
+    new = {values[r.doc_id]: r.text[4:-5] for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    assert [value for value in values if new[value] == value] == values[-2:]
+    shape = lambda value: "".join("0" if c.isdigit() else c for c in value)
+    assert all(shape(new[value]) == shape(value) for value in values[:11])
+    digits = lambda value: "".join(c for c in new[value] if c.isdigit())
+    assert digits(values[0])[2:] == digits(values[1])[3:] and digits(values[2])[2:] == digits(values[3])[1:] and digits(values[4])[1:] == digits(values[5])
+    year, month, day = new["1999-02-28"].split("-")
+    assert [new[value] for value in values[7:10]] == [f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}"]
+    for value in values[12:15]:
+        account = new[value].replace(" ", "")
+        assert account[:2] == value[:2] and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_date_pseudonyms_are_a_permutation(spark):
+    days = spark.range(65744).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("day"))
+    new = days.select(pseudonyms.pseudonym(F.col("day"), F.lit("key")).alias("new"))
+    assert new.join(days, new["new"] == days["day"]).distinct().count() == 65744
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(70).select(F.struct((F.col("id") / 10).cast("long").alias("l"), (F.col("id") % 10).alias("r")).alias("p"))
     new = pairs.select(pseudonyms.feistel(F.col("p.l"), F.col("p.r"), F.lit(7), F.lit(10), F.lit("key"), "t").alias("q"))
