@@ -38,26 +38,30 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """One row for each message, with ``mailbox``, ``conversation`` (the ``sent`` value of its first
     message), ``position`` in it (from 0; a reply always follows what it answers), ``reply_to`` (the
     ``sent`` value of the message replied to, or null), ``role``, and ``text`` without quotes.
+    As several messages can have one ``sent`` value, hashes name them without doubt: ``message``,
+    ``first_message`` (of the conversation) and ``replied_message``.
 
-    ``messages`` has ``mailbox`` (links stay within one), ``sent`` (a long that orders and names the
-    messages of a mailbox), ``role`` and ``text``. A passage that several messages have counts for
-    the earliest. Null texts count as empty; messages without a known quote start a conversation;
-    repeated rows are taken once.
+    ``messages`` has ``mailbox`` (links stay within one), ``sent`` (a long that orders the messages
+    of a mailbox; role and hash order those with equal values), ``role`` and ``text``. A passage that
+    several messages have counts for the earliest. Null texts count as empty; messages without a
+    known quote, mailbox or ``sent`` start a conversation; only rows that are equal in all four
+    columns are taken once.
     """
     lines = quote_levels(F.col("text"))
-    parsed = stored(messages.select("mailbox", "sent", "role", "text").dropDuplicates(["mailbox", "sent"])
-                    .select(F.monotonically_increasing_id().alias("id"), "mailbox", "sent", "role", lines.alias("lines")), "conversations")
-    each = parsed.select("id", "mailbox", "sent", F.explode("lines").alias("item")).select(
-        "id", "mailbox", "sent", "item.level", F.length("item.line").alias("size"), _passage(F.col("item.line")).alias("passage")).where("size > 0")
-    first = each.where("level = 0").groupBy("mailbox", "passage").agg(F.min(F.struct("sent", "id")).alias("first"))
+    name = F.xxhash64("mailbox", "sent", "role", F.coalesce("text", F.lit("")), F.col("mailbox").isNull(), F.col("sent").isNull())
+    parsed = stored(messages.select("mailbox", "sent", "role", "text").distinct()
+                    .select(F.monotonically_increasing_id().alias("id"), name.alias("message"), "mailbox", "sent", "role", lines.alias("lines")), "conversations")
+    original = F.struct("sent", "role", "message", "id")
+    each = parsed.select("id", "mailbox", "sent", original.alias("original"), F.explode("lines").alias("item")).select(
+        "id", "mailbox", "sent", "original", "item.level", F.length("item.line").alias("size"), _passage(F.col("item.line")).alias("passage")).where("size > 0")
+    first = each.where("level = 0 and sent is not null").groupBy("mailbox", "passage").agg(F.min("original").alias("first"))
     quoted = each.where("level = 1").join(first, ["mailbox", "passage"]).where("first.sent < sent")
     votes = quoted.groupBy("id", "first").agg(F.sum("size").alias("size"))
-    replies = stored(votes.groupBy("id").agg(F.max(F.struct("size", "first")).alias("best"))
-                     .select("id", F.col("best.first.id").alias("parent"), F.col("best.first.sent").alias("reply_to")), "conversations")
-    threads = components(replies.select(F.col("id").alias("a"), F.col("parent").alias("b")))
-    placed = (parsed.select("id", "mailbox", "sent", "role", own_text(F.col("lines")).alias("text"))
-              .join(threads, "id", "left").join(replies.select("id", "reply_to"), "id", "left")
-              .withColumn("thread", F.coalesce("root", "id")))
-    order = Window.partitionBy("thread").orderBy("sent")
+    replies = stored(votes.groupBy("id").agg(F.max(F.struct("size", "first")).alias("best")).select("id", "best.first"), "conversations")
+    threads = components(replies.select(F.col("id").alias("a"), F.col("first.id").alias("b")))
+    placed = (parsed.select("id", "message", "mailbox", "sent", "role", own_text(F.col("lines")).alias("text"))
+              .join(threads, "id", "left").join(replies, "id", "left").withColumn("thread", F.coalesce("root", "id")))
+    order = Window.partitionBy("thread").orderBy("sent", "role", "message")
     return placed.select("mailbox", F.first("sent").over(order).alias("conversation"), (F.row_number().over(order) - 1).alias("position"),
-                         "sent", "reply_to", "role", "text")
+                         "sent", F.col("first.sent").alias("reply_to"), "role", "text", "message",
+                         F.first("message").over(order).alias("first_message"), F.col("first.message").alias("replied_message"))

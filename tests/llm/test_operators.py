@@ -236,3 +236,15 @@ def test_conversations_follow_quotes(spark):
     assert sorted((r.sent, r.conversation, r.position, r.reply_to, r.text) for r in found.collect()) == [
         (10, 10, 0, None, "Shall we meet on Monday?\nBring the plan."), (20, 10, 1, 10, "Monday is fine."), (30, 10, 2, 20, "Good."),
         (40, 40, 0, None, "Other matter"), (50, 50, 0, None, ""), (60, 60, 0, None, "Who said that?")]
+
+
+def test_conversations_keep_every_different_message(spark):
+    # invented mails
+    rows = [(1, 10, "a", "Is the gate open?"), (1, 10, "b", "Who has the key?"), (1, 10, "b", "Who has the key?"), (1, 10, "b", "Lunch?"),
+            (1, 20, "c", "I have it.\n> Who has the key?"), (1, None, "a", "No date"), (1, None, "a", "No date either"), (None, 5, "a", "No mailbox"),
+            (None, 6, "b", "Nor here\n> No mailbox")]
+    found = build_conversations(spark.createDataFrame(rows, "mailbox int, sent bigint, role string, text string")).collect()
+    assert sorted(r.text for r in found) == sorted({text.split("\n")[0] for *_, text in rows})
+    by_text = {r.text: r for r in found}
+    assert by_text["I have it."].replied_message == by_text["I have it."].first_message == by_text["Who has the key?"].message
+    assert len({r.first_message for r in found}) == len(found) - 1
