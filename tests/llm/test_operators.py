@@ -248,3 +248,16 @@ def test_conversations_keep_every_different_message(spark):
     by_text = {r.text: r for r in found}
     assert by_text["I have it."].replied_message == by_text["I have it."].first_message == by_text["Who has the key?"].message
     assert len({r.first_message for r in found}) == len(found) - 1
+
+
+def test_replies_find_the_message_they_quote(spark):
+    # invented mails
+    rows = [(10, "Hello all,\nthe report is late."), (20, "Hello all,\nlunch is at noon."), (30, "Good to know.\n> Hello all,\n> lunch is at noon."),
+            (40, "Why?\n> Hello all,\n> the report is late.\n> Sent from my phone"), (50, "Hello all,\nthe report is late."),
+            (60, "Again?\n> Hello all,\n> the report is late."), (70, "\n> Again?\n> > Hello all,\n> > the report is late."),
+            (80, "No text came.\n> > Again?"), (90, "Lost one.\n> This was never here.\n> > Good to know."),
+            (100, "Yes?"), (101, "Yes?\n> Lost one."), (110, "Seen.\n> Yes?\n> > Lost one."), (120, "Fine.\n> Yes?")]
+    docs = spark.createDataFrame([(1, sent, "a", text) for sent, text in rows], "mailbox int, sent bigint, role string, text string")
+    wanted = {10: None, 20: None, 30: 20, 40: 10, 50: None, 60: 50, 70: 60, 80: 70, 90: 30, 100: None, 101: 90, 110: 101, 120: 101}
+    for common in (100, 1):
+        assert {r.sent: r.reply_to for r in build_conversations(docs, common).collect()} == wanted
