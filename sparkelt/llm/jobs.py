@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.llm import edit_fingerprints, exact_duplicates, language_model, licences, near_duplicates
-from sparkelt.llm import packing, pieces, pseudonyms, toxicity
+from sparkelt.llm import filter_audit, packing, pieces, pseudonyms, simhash, toxicity
 from sparkelt.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,13 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode(pieces.encode(docs, model), model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the component that near fingerprints connect it to."""
+    return simhash.simhash_components(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in every order, good and toxic documents apart."""
+    return filter_audit.audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
