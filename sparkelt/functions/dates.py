@@ -31,6 +31,17 @@ def utc_wall_clock(ts: Column) -> Column:
     return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
 
 
+def utc_instant(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS xx") -> Column:
+    """Text with a zone offset, such as ``2024-05-25 02:00:00.000 +0200``, as the zoneless UTC timestamp
+    of that instant, whatever the session's time zone."""
+    return utc_wall_clock(F.to_timestamp(text, pattern))
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds from one zoneless timestamp to another, exact to the microsecond."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
 def utc_now() -> Column:
     """The statement clock as a zoneless UTC timestamp (one value for the whole query)."""
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

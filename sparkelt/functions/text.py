@@ -45,11 +45,6 @@ def null_if(value: Column, tokens: Sequence[str]) -> Column:
     return F.when(value.isin(list(tokens)), F.lit(None).cast("string")).otherwise(value)
 
 
-def is_integer_text(value: Column) -> Column:
-    """True when the text, spaces trimmed, is an optionally signed integer that fits a bigint."""
-    return to_bigint(value).isNotNull()
-
-
 def to_bigint(value: Column) -> Column:
     """The integer the text holds (spaces trimmed), else null."""
     trimmed = F.trim(value)
@@ -61,8 +56,3 @@ def to_decimal0(value: Column) -> Column:
     trimmed = F.trim(value)
     exact = trimmed.try_cast("decimal(38,12)")
     return F.when(trimmed.rlike(DECIMAL_TEXT), F.round(exact, 0).cast("decimal(38,0)"))
-
-
-def text_length(value: Column) -> Column:
-    """Length in Unicode code points."""
-    return F.length(value)

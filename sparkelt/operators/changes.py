@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INSERT, DELETE = "INSERT", "DELETE"
@@ -119,6 +119,15 @@ def final_images(log: DataFrame, after, until, payload: Sequence[str] | None = N
     return last.select("_row_id", _kept(payload, "_last", INSERT).alias("_new"))
 
 
+def last_images(events: DataFrame, payload: Sequence[str] | None = None) -> DataFrame:
+    """Per row identity among ``events``: ``_new``, its last image (null after a DELETE), and ``_order``, a
+    number that grows with the events of a row, so that later ones can be told from late ones."""
+    payload = list(payload or payload_of(events))
+    order = 2 * F.col("_version") + (F.col("_action") == INSERT).cast("bigint")
+    last = events.groupBy("_row_id").agg(F.max_by(_image(payload), event_order()).alias("_last"), F.max(order).alias("_order"))
+    return last.select("_row_id", "_order", _kept(payload, "_last", INSERT).alias("_new"))
+
+
 def diff(old: DataFrame, new: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Change rows that turn snapshot ``old`` into snapshot ``new`` (full outer join on row id)."""
     o = old.select("_row_id", F.struct(*payload).alias("_old"))
@@ -135,6 +144,56 @@ def appended(log: DataFrame, after, until, payload: Sequence[str] | None = None)
     return distinct_changes(ins).select(*CHANGE_COLUMNS, *payload)
 
 
+def unread_counts(log: DataFrame, positions: Sequence[int], until: int) -> DataFrame:
+    """How many rows ``net_changes`` has from each position up to ``until``, as ``position, unread_rows``.
+
+    One pass over the log serves all positions: they share each row's last event, and every position
+    adds only the first event after it. The log is read from the least position on."""
+    payload, version = payload_of(log), F.col("_version")
+    starts = sorted(set(positions))
+    if not starts:
+        return log.sparkSession.createDataFrame([], "position bigint, unread_rows bigint")
+    events = log.where((version > starts[0]) & (version <= until))
+    ends = events.groupBy("_row_id").agg(
+        F.max_by(_image(payload), event_order()).alias("_last"), F.max("_version").alias("_latest"),
+        *[F.min_by(_image(payload), F.when(version > start, event_order())).alias(f"_first{at}") for at, start in enumerate(starts)])
+
+    def unread(at: int, start: int) -> Column:
+        old, new = F.col(f"_first{at}._action") == DELETE, F.col("_last._action") == INSERT
+        same = old & new & same_image(F.col(f"_first{at}"), F.col("_last"), payload)
+        return F.when((F.col("_latest") > start) & ~same, old.cast("bigint") + new.cast("bigint")).otherwise(0)
+
+    counts = ends.agg(*[F.coalesce(F.sum(unread(at, start)), F.lit(0)).alias(f"n{at}") for at, start in enumerate(starts)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(start).cast("bigint").alias("position"), F.col(f"n{at}").alias("unread_rows"))
+        for at, start in enumerate(starts)])))
+
+
+def log_faults(log: DataFrame) -> DataFrame:
+    """Events that contradict the log itself, as ``_row_id, _version, _action, fault``: an INSERT after an
+    INSERT (``ROW_EXISTS``), a DELETE without a row (``NO_ROW``) or of another image than the last one
+    (``WRONG_IMAGE``), and half of an update without the other half (``HALF_UPDATE``).
+
+    Each event is compared with its neighbours in its row's history. Copies count once, whatever order
+    the log is stored in. The log is shuffled once, by row; a row's history streams through its task.
+    """
+    payload = payload_of(log)
+    event = F.struct("_version", "_action", "_is_update", *payload)
+    history = Window.partitionBy("_row_id").orderBy("_version", F.col("_action") == INSERT)
+    events = (log.repartition("_row_id").dropDuplicates(["_row_id", "_version", "_action"])
+              .withColumns({"_before": F.lag(event).over(history), "_after": F.lead(event).over(history)}))
+    inserted, before = F.col("_action") == INSERT, F.col("_before")
+    existed = F.coalesce(before["_action"] == INSERT, F.lit(False))
+    other = F.when(inserted, before).otherwise(F.col("_after"))
+    whole = F.coalesce((other["_version"] == F.col("_version")) & other["_is_update"] & (other["_action"] != F.col("_action")), F.lit(False))
+    same = F.lit(True)
+    for c in payload:
+        same = same & before[c].eqNullSafe(F.col(c))
+    fault = (F.when(inserted & existed, "ROW_EXISTS").when(~inserted & ~existed, "NO_ROW")
+             .when(~inserted & ~same, "WRONG_IMAGE").when(F.col("_is_update") & ~whole, "HALF_UPDATE"))
+    return events.select("_row_id", "_version", "_action", fault.alias("fault")).where(F.col("fault").isNotNull())
+
+
 def version_at(log: DataFrame, ts: Column, inclusive: bool = True) -> Column:
     """Scalar subquery: the highest version committed at (or strictly before) ``ts``, else 0."""
     cond = F.col("_commit_ts") <= ts if inclusive else F.col("_commit_ts") < ts

@@ -79,6 +79,38 @@ def restore(log: ChangeLog, to_version: int, current: int) -> DataFrame:
     return ch.change_rows(pairs, "_a", "_b", log.payload)
 
 
+def undo(log: ChangeLog, bad_version: int, current: int) -> DataFrame:
+    """Change rows that take back what the write ``bad_version`` did, column by column, and keep all that
+    was written since. A column of a row gets its former value back if the write changed it and no later
+    image up to ``current`` holds another value than the write's. Rows that the write added or removed,
+    or that are gone by now, stay as they are.
+
+    One aggregation by row: whether a column was written again follows from the least and greatest value
+    and the number of nulls among its later images."""
+    version, order, payload = F.col("_version"), ch.event_order(), log.payload
+    image = F.struct("_action", *payload)
+    later = (version > bad_version) & (F.col("_action") == ch.INSERT)
+    rewritten = [column for at, c in enumerate(payload) for column in (
+        F.min(F.when(later, F.col(c))).alias(f"_least{at}"), F.max(F.when(later, F.col(c))).alias(f"_most{at}"),
+        F.count_if(later & F.col(c).isNull()).alias(f"_nulls{at}"))]
+    states = log.frame.where(version <= current).groupBy("_row_id").agg(
+        F.max_by(image, F.when(version < bad_version, order)).alias("_before"),
+        F.max_by(image, F.when(version <= bad_version, order)).alias("_bad"),
+        F.max_by(image, order).alias("_now"), *rewritten)
+    present = [F.col(f"{state}._action") == ch.INSERT for state in ("_before", "_bad", "_now")]
+
+    def repaired(at: int, c: str) -> Column:
+        before, bad = F.col("_before")[c], F.col("_bad")[c]
+        kept = (F.col(f"_least{at}").isNull() | (F.col(f"_least{at}").eqNullSafe(bad) & F.col(f"_most{at}").eqNullSafe(bad))) \
+            & ((F.col(f"_nulls{at}") == 0) | bad.isNull())
+        return F.when(kept & ~before.eqNullSafe(bad), before).otherwise(F.col("_now")[c]).alias(c)
+
+    pairs = states.where(present[0] & present[1] & present[2]).select(
+        "_row_id", F.struct(*[F.col("_now")[c].alias(c) for c in payload]).alias("_old"),
+        F.struct(*[repaired(at, c) for at, c in enumerate(payload)]).alias("_new"))
+    return ch.change_rows(pairs, "_old", "_new", payload)
+
+
 def branch(parent: ChangeLog, at_version: int, own: DataFrame | None = None) -> ChangeLog:
     """A branch: the parent's log up to ``at_version`` plus the branch's own changes. Nothing of
     the parent is copied or changed."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..partitioning import planned_bytes
+from ..workspace import stored
 
 TARGET_FILE_BYTES = 256 << 20
 MIN_FILES = 8
@@ -39,7 +40,7 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], *, spread_by:
     columns = df.columns
     ordered: list[Column] = [F.col(k) for k in keys]
     if spread_by:
-        counts = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+        counts = stored(df.groupBy(*keys).agg(F.count("*").alias("_n")), "key_counts")
         total = counts.agg(F.sum("_n")).collect()[0][0] or 0
         per_file = max(1, math.ceil(total * target_bytes / max(planned_bytes(df), 1)))
         hot = counts.where(F.col("_n") > per_file).select(*keys, F.lit(True).alias("_hot"))
@@ -53,8 +54,8 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], *, spread_by:
 def write_partitioned(df: DataFrame, path: str, key: str, derive: Column, *, cluster: Sequence[str] = (),
                       files: int | None = None, mode: str = "errorifexists") -> None:
     """Store a derived key as a column and lay out one directory per value, so filters on it
-    prune whole directories. Range partitioning on the key (and ``cluster`` columns) spreads a
-    large key value over several tasks instead of one."""
+    prune whole directories. Range partitioning on the key and the ``cluster`` columns spreads a large
+    key value over several tasks; let these columns together tell rows apart, so that no value is too large."""
     n = files or file_count(df)
     keyed = df.withColumn(key, derive)
     (keyed.repartitionByRange(n, key, *cluster).sortWithinPartitions(key, *cluster)

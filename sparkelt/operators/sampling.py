@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-UNIT = 4294967296.0  # 2^32: the first eight hex digits of an md5 digest, scaled to [0, 1)
+UNIT = float(1 << 53)  # the upper 53 bits of a 64-bit hash, scaled to [0, 1)
 
 
 def hash_unit(cols: Sequence[Column | str], seed: int) -> Column:
     """A value in [0, 1) determined by the seed and the given columns."""
-    text = F.concat_ws("\u0001", F.lit(str(seed)), *[F.col(c).cast("string") if isinstance(c, str)
-                                                       else c.cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(UNIT)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 11) / F.lit(UNIT)
 
 
 def sample_rows(df: DataFrame, percent: float, seed: int, keys: Sequence[str] | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def load_target(spark: SparkSession, job: str, schema_name: str, table_name: str
                       schema_name=schema_name, table_name=table_name)
 
 
+def record_failure(spark: SparkSession, job: str, error: str, **details) -> None:
+    """Keep what stopped a statement that wrote nothing, in the job's ``run_errors`` table."""
+    row = {"job": job, "error": error, "failed_at": datetime.now(timezone.utc).replace(tzinfo=None), **details}
+    types = {"failed_at": "timestamp_ntz"} | {name: "bigint" for name, value in details.items() if isinstance(value, int)}
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in row)
+    spark.createDataFrame([tuple(row.values())], schema).write.parquet(table_path(new_workspace(spark, job), "run_errors"))
+
+
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import masking as m
+from ..operators.changes import last_images
 from ..operators.load import commit
 from ..operators.summary import refresh_from_log, summarize
 from ..tables import read_table
@@ -64,11 +65,15 @@ def insert_bound_rows(spark: SparkSession, data_dir: str, values=BOUND_VALUES) -
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain and return its run log: one row per step with the rows it produced."""
+    """Run the chain and return its run log: one row per step with the rows it produced. A step that fails
+    is logged with its error, and the steps after it are skipped."""
     ws = new_workspace(spark, "nightly_warehouse_run")
     log = []
 
     def step(name: str, table: str, fn) -> DataFrame:
+        if any(state != "SUCCEEDED" for _, _, _, state, _, _ in log):
+            log.append((name, table, 0, "SKIPPED", None, None))
+            return None
         started = datetime.now(timezone.utc).replace(tzinfo=None)
         try:
             out = fn()
@@ -96,7 +101,8 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def retail_target() -> DataFrame:
         st = retail.stores(spark, data_dir)
         path = table_path(ws, "retail_enriched")
-        retail.apply_events(st)(None, log_rows.frame.where(F.col("_version") <= last)).write.parquet(path)
+        images = last_images(log_rows.frame.where(F.col("_version") <= last))
+        retail.target_rows(st)(images).where("_live").select(*retail.ENRICHED).write.parquet(path)
         return spark.read.parquet(path)
 
     def store_summary() -> DataFrame:

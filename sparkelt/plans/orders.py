@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.identity import with_identity
-from ..operators.load import (LoadAborted, LoadResult, SkipFile, check_abort, commit, limit_bytes, load,
+from ..operators.load import (LoadAborted, LoadResult, LoadTarget, SkipFile, check_abort, commit, limit_bytes, load,
                               pending_files, preview, remove_folder, validate)
 from ..operators.sampling import sample_files
 from ..schema import Field, spec
 from ..sources.csv import CsvFormat, split_record
 from ..sources.sinks import read_csv_export, unload_csv
-from ..sources.stage import csv_files, scan_only
+from ..sources.stage import csv_files, folder_files, folder_lines, scan_only
 from ..tables import read_table
-from ..workspace import new_workspace, table_path
+from ..workspace import new_workspace, stored, table_path
 from . import sqltext
-from .common import Stage, empty_like, ledger, load_target, stage
+from .common import Stage, empty_like, ledger, load_target, record_failure, stage
 
 ORDERS_FOLDER = "stage/landing/orders/"
 ORDERS = spec("orders_raw",
@@ -82,12 +82,28 @@ def failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_path", "status", "rows_parsed", "rows_loaded", "error_count", "first_error"))
 
 
+def load_folder(spark: SparkSession, root: str, target: LoadTarget) -> int:
+    """Load the ``.csv`` files of a folder and its subfolders that ``target``'s own history does not know yet:
+    rows, rejected lines and one ledger row per file. Returns the number of files; an unchanged folder has none."""
+    files, history = folder_files(spark, root, ".*[.]csv"), target.read_ledger(spark)
+    if history is not None:
+        files = pending_files(files, history, target.table_name, target.schema_name)
+    files = stored(files, "orders_folder_load")
+    paths = [row["file_path"] for row in files.select("file_path").collect()]
+    if paths:
+        commit(spark, load(folder_lines(spark, root, paths), files, ORDERS, ORDERS_CSV), target, history)
+    return len(paths)
+
+
 def load_abort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-or-nothing load: on the first bad row nothing is written and the result is empty."""
+    """All-or-nothing load: on the first bad row nothing is loaded and the result is empty; the row's file,
+    line and error are kept."""
     _, result = _load(spark, data_dir, on_error="abort")
     try:
         check_abort(result)
-    except LoadAborted:
+    except LoadAborted as stop:
+        record_failure(spark, "orders_load_abort", str(stop), file_path=stop.file_path, row_number=stop.row_number,
+                       error_code=stop.error_code)
         return empty_like(spark, result.rows.select(*ROW_COLUMNS))
     return _rows_written(spark, data_dir, "orders_load_abort", result)
 
@@ -144,6 +160,32 @@ def force_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_written(spark, data_dir, "orders_force_reload", result)
 
 
+def profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per category and subcategory over all staged orders, stored as a table. An order that
+    was delivered several times counts once, as in the file that was modified last."""
+    st, result = _load(spark, data_dir, force=True)
+    rows = result.rows.join(order_files(st).select("file_path", "modified_at"), "file_path")
+    path = table_path(new_workspace(spark, "orders_profit_report"), "profit_report")
+    profit_by_category(latest_orders(rows)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_orders(rows: DataFrame) -> DataFrame:
+    """One row for each ``order_id``: the one from the file modified last (ties: highest path, then line).
+    Rows without an id are orders of their own and are not shuffled."""
+    values = [name for name in ORDERS.names if name != "order_id"]
+    last = F.max(F.struct("modified_at", "file_path", "row_number", *values)).alias("_last")
+    known = rows.where("order_id is not null").groupBy("order_id").agg(last).select("order_id", *[f"_last.{name}" for name in values])
+    return known.unionByName(rows.where("order_id is null").select("order_id", *values))
+
+
+def profit_by_category(orders: DataFrame) -> DataFrame:
+    """Orders, sums and the profit in percent of the amount, for each category and subcategory."""
+    sums = orders.groupBy(F.trim("category").alias("category"), F.trim("subcategory").alias("subcategory")).agg(
+        F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in ("amount", "profit", "quantity")])
+    return sums.withColumn("profit_percent", 100 * F.col("profit").cast("double") / F.nullif(F.col("amount"), F.lit(0)))
+
+
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines split back into six untrimmed text fields for repair."""
     rej = _load(spark, data_dir)[1].rejects
@@ -257,6 +299,12 @@ SIZE_LIMITED_LOAD_SQL = (
     f"{sqltext.checked_sql('taken', _FIELDS, _TOKENS)}\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL")
 TRUNCATE_LOAD_SQL = _orders_with(truncate=True) + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL"
 FORCE_RELOAD_SQL = _orders_with("files") + f"\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL"
+PROFIT_REPORT_SQL = (
+    _orders_with("files") + ",\nrecent AS (SELECT c.* FROM checked c JOIN files f USING (file_path) WHERE error_code IS NULL "
+    "QUALIFY order_id IS NULL OR row_number() OVER (PARTITION BY order_id ORDER BY f.modified_at DESC, file_path DESC, row_number DESC) = 1)\n"
+    "SELECT trim(category) AS category, trim(subcategory) AS subcategory, count(*) AS orders, CAST(sum(amount) AS BIGINT) AS amount, "
+    "CAST(sum(profit) AS BIGINT) AS profit, CAST(sum(quantity) AS BIGINT) AS quantity, "
+    "100.0 * sum(profit) / nullif(sum(amount), 0) AS profit_percent FROM recent GROUP BY 1, 2")
 SPLIT_REJECTS_SQL = (_orders_with() + ",\nbad AS (SELECT file_path, row_number, error_code, rec FROM checked "
                      "WHERE error_code IS NOT NULL),\n"
                      "bad_split AS (SELECT file_path, row_number, error_code, "
@@ -275,11 +323,6 @@ AUTOINCREMENT_LOAD_SQL = (
     "order_id, amount FROM ordered")
 UNLOAD_CSV_SQL = (_orders_with("files") + "\nSELECT order_id, amount, profit, quantity, category, subcategory "
                   "FROM checked WHERE error_code IS NULL")
-BLOCK_SAMPLE_SQL = (
-    f"WITH files AS ({sqltext.staged_files_sql(ORDERS_FOLDER)}),\n"
-    "chosen AS (SELECT * FROM files WHERE ('0x' || substr(md5('23' || chr(1) || file_path), 1, 8))::BIGINT "
-    "/ 4294967296.0 < 0.1),\n"
-    f"{sqltext.checked_sql('chosen', _FIELDS, _TOKENS)}\nSELECT {_ROWS} FROM checked WHERE error_code IS NULL")
 SELECT_STAGE_FILES_SQL = ("SELECT file_path, file_name, file_size, modified_at FROM stage_files WHERE "
                           f"starts_with(file_path, '{ORDERS_FOLDER}') AND "
                           f"regexp_full_match(substr(file_path, {len(ORDERS_FOLDER) + 1}), '.*[.]csv')")

@@ -10,6 +10,8 @@ the enriched target.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,12 @@ from ..operators import changes as ch
 from ..operators.history import ChangeLog, expire, open_retained, record_cutoff
 from ..operators.history import branch as branch_log
 from ..operators.history import restore as restore_changes
+from ..operators.history import undo
 from ..operators.merge import When, delete, merge, merge_conflicts, truncate, update
 from ..operators.summary import SummarySpec, refresh_from_log, summarize
 from ..tables import read_table
 from ..workspace import new_workspace, table_path
-from .common import utc
+from .common import record_failure, utc
 
 PAYLOAD = ["id", "product", "price", "amount", "store_id"]
 ENRICHED = ["_row_id", "id", "product", "price", "amount", "store_id", "location", "employees"]
@@ -132,9 +135,19 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_conflicts_on_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business ids on which merging SNAP(480) into SNAP(200) by id would be ambiguous."""
+    """Try to merge SNAP(480) into SNAP(200) by business id. The merge fails on an ambiguous id, its error is
+    kept, and all such ids are returned."""
     log = change_log(spark, data_dir)
-    return merge_conflicts(log.snapshot(200), log.snapshot(480), ["id"]).select("id", "target_rows", "source_rows")
+    target, source = log.snapshot(200), log.snapshot(480)
+    merged = merge(target, source, ["id"], [When(True, "update"), When(False, "insert")])
+    try:
+        merged.write.parquet(table_path(new_workspace(spark, "retail_merge_conflicts"), "merged"))
+    except Exception as failure:
+        found = re.search("ambiguous merge: [^\n]*", str(failure))
+        if not found:
+            raise
+        record_failure(spark, "retail_merge_conflicts", found[0])
+    return merge_conflicts(target, source, ["id"]).select("id", "target_rows", "source_rows")
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,16 +175,16 @@ def without_deleted(target: DataFrame, changes: DataFrame) -> DataFrame:
     return target.join(gone.select("_row_id"), "_row_id", "left_anti").select(*target.columns)
 
 
-def enrich_final(images: DataFrame, store_sites: DataFrame) -> DataFrame:
+def enrich_final(images: DataFrame, store_sites: DataFrame, keep=()) -> DataFrame:
     """Typed, enriched final images (``final_images``) as merge source rows: ``_has_new`` is false
     when the row was deleted or its new image has no store, so the row leaves the target."""
     n = F.col("_new")
-    typed = images.select("_row_id", n.isNotNull().alias("_present"), to_bigint(n["id"]).alias("id"),
+    typed = images.select("_row_id", *keep, n.isNotNull().alias("_present"), to_bigint(n["id"]).alias("id"),
                           n["product"].alias("product"), to_decimal0(n["price"]).alias("price"),
                           to_bigint(n["amount"]).alias("amount"), to_bigint(n["store_id"]).alias("store_id"))
     marked = store_sites.withColumn("_store", F.lit(True))
     joined = typed.join(marked, "store_id", "left")
-    return joined.select(*ENRICHED, (F.col("_present") & F.col("_store").isNotNull()).alias("_has_new"))
+    return joined.select(*ENRICHED, *keep, (F.col("_present") & F.col("_store").isNotNull()).alias("_has_new"))
 
 
 def apply_all_clauses() -> list[When]:
@@ -202,6 +215,19 @@ def restore(spark: SparkSession, data_dir: str, bad_version: int = 431, current:
         "_row_id", "_version", "_action", "_is_update", *PAYLOAD)
 
 
+def undo_update(spark: SparkSession, data_dir: str, bad_version: int = 431, current: int = 480) -> DataFrame:
+    """Take back one erroneous update but keep every correct change since: the repairs are appended as the
+    next version, and earlier versions stay readable."""
+    log = change_log(spark, data_dir)
+    longer = _append(spark, log, undo(log, bad_version, current), current + 1, "retail_undo_update")
+    return longer.snapshot(current + 1)
+
+
+def log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the change log that contradict its history, to be looked at before changes are applied."""
+    return ch.log_faults(change_log(spark, data_dir).frame)
+
+
 def branch(spark: SparkSession, data_dir: str, at_version: int = 300) -> DataFrame:
     """Branch at SNAP(300), delete store 7 on it, branch again and zero every amount there."""
     parent = change_log(spark, data_dir)
@@ -268,19 +294,14 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stores(spark, data_dir)
     log = table_stream(spark, data_dir, "retail_changes")
     target = table_path(ws, "retail_enriched")
-    q = enrich_inserts(spark, log, lambda df: enrich(df, st), target, table_path(ws, "_checkpoint"))
+    q = enrich_inserts(spark, log, lambda df: enrich(df, st, keep=["_version"]), target, table_path(ws, "_checkpoint"))
     q.awaitTermination()
     return read_all(spark, target).select(*ENRICHED)
 
 
-def apply_events(store_sites: DataFrame):
-    """A function merging a batch of log events into an enriched state (or building it)."""
-    def apply(state: DataFrame | None, events: DataFrame) -> DataFrame:
-        source = enrich_final(ch.final_images(events, F.lit(-1), F.lit((1 << 62)), PAYLOAD), store_sites)
-        if state is None:
-            return source.where("_has_new").select(*ENRICHED)
-        return merge(state.select(*ENRICHED), source, ["_row_id"], apply_all_clauses(), source_unique=True)
-    return apply
+def target_rows(store_sites: DataFrame):
+    """Shapes the last images of changed rows into typed, enriched rows of the target (see ``sync_target``)."""
+    return lambda images: enrich_final(images, store_sites, keep=["_order"]).withColumnRenamed("_has_new", "_live")
 
 
 CONSUMER_RUNS = (("A", 1, 100), ("A", 2, 250), ("A", 3, 480), ("B", 1, 480))
@@ -298,6 +319,27 @@ def stream_consume(spark: SparkSession, data_dir: str, runs=CONSUMER_RUNS) -> Da
     return read_all(spark, sink).select("consumer", F.col("run").cast("int").alias("run"), *ch.CHANGE_COLUMNS, *PAYLOAD)
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far three consumers have read, and how many net changes wait for each: A has read up to version
+    250, B nothing yet, C everything. Asking moves no position."""
+    from ..streaming.changes import consume, register, stored_positions
+    log = change_log(spark, data_dir).frame
+    latest = int(log.agg(F.coalesce(F.max("_version"), F.lit(0))).first()[0])
+    ws = new_workspace(spark, "retail_consumer_lag")
+    sink, positions = table_path(ws, "sink"), table_path(ws, "positions")
+    register(spark, "B", positions)
+    for consumer, until in (("A", 250), ("C", latest)):
+        consume(spark, log, consumer, 1, until, sink, positions)
+    return lag(log, stored_positions(spark, positions), latest)
+
+
+def lag(log: DataFrame, positions: DataFrame, latest: int) -> DataFrame:
+    """``consumer, position, latest_version, unread_rows`` for each stored position."""
+    known = [row["position"] for row in positions.select("position").distinct().collect()]
+    return positions.join(ch.unread_counts(log, known, latest), "position").select(
+        "consumer", "position", F.lit(latest).cast("bigint").alias("latest_version"), "unread_rows")
+
+
 # ---- reference SQL ------------------------------------------------------------------------------
 
 _P = ", ".join(PAYLOAD)
@@ -408,3 +450,28 @@ SUMMARY_REFRESH_SQL = SUMMARY_BUILD_SQL
 STREAM_CONSUME_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS consumer, {r} AS run, * FROM {net_sql(str(a), str(b))}"
     for c, r, a, b in (("A", 1, 0, 100), ("A", 2, 100, 250), ("A", 3, 250, 480), ("B", 1, 0, 480)))
+
+
+def _undo_sql() -> str:
+    """Columns that version 431 changed and nobody wrote since take their values of SNAP(430)."""
+    def repaired(c: str) -> str:
+        return (f"CASE WHEN b._row_id IS NOT NULL AND e._row_id IS NOT NULL AND b.{c} IS DISTINCT FROM e.{c} AND NOT EXISTS "
+                f"(SELECT 1 FROM retail_changes l WHERE l._row_id = n._row_id AND l._version > 431 AND l._version <= 480 "
+                f"AND l._action = 'INSERT' AND l.{c} IS DISTINCT FROM e.{c}) THEN b.{c} ELSE n.{c} END AS {c}")
+    return (f"SELECT n._row_id, {', '.join(repaired(c) for c in PAYLOAD)} FROM {snap_sql('480')} n "
+            f"LEFT JOIN {snap_sql('430')} b USING (_row_id) LEFT JOIN {snap_sql('431')} e USING (_row_id)")
+
+
+UNDO_UPDATE_SQL = _undo_sql()
+_BEFORE = "lag({c}) OVER (PARTITION BY _row_id ORDER BY _version, " + _AR + ")"
+LOG_AUDIT_SQL = (
+    f"WITH once AS (SELECT * FROM retail_changes QUALIFY row_number() OVER (PARTITION BY _row_id, _version, _action) = 1), "
+    f"events AS (SELECT *, {_BEFORE.format(c='_action')} AS last_action, "
+    + " OR ".join(f"{_BEFORE.format(c=c)} IS DISTINCT FROM {c}" for c in PAYLOAD) + " AS differs, "
+    "count(*) FILTER (WHERE _is_update) OVER (PARTITION BY _row_id, _version) AS halves FROM once) "
+    "SELECT * FROM (SELECT _row_id, _version, _action, CASE WHEN _action = 'INSERT' AND last_action = 'INSERT' THEN 'ROW_EXISTS' "
+    "WHEN _action = 'DELETE' AND last_action IS DISTINCT FROM 'INSERT' THEN 'NO_ROW' WHEN _action = 'DELETE' AND differs THEN 'WRONG_IMAGE' "
+    "WHEN _is_update AND halves < 2 THEN 'HALF_UPDATE' END AS fault FROM events) WHERE fault IS NOT NULL")
+CONSUMER_LAG_SQL = " UNION ALL ".join(
+    f"SELECT '{consumer}' AS consumer, CAST({position} AS BIGINT) AS position, {_LAST} AS latest_version, "
+    f"(SELECT count(*) FROM {net_sql(position, _LAST)}) AS unread_rows" for consumer, position in (("A", "250"), ("B", "0"), ("C", _LAST)))

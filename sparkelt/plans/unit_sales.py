@@ -75,7 +75,7 @@ def cluster_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the export with a stored month, one directory per month; month filters prune."""
     path = table_path(new_workspace(spark, "unit_sales_cluster_by_month"), "unit_sales_by_month")
-    write_partitioned(export(spark, data_dir), path, "month", epoch_month(F.col("date")), cluster=["store_id"])
+    write_partitioned(export(spark, data_dir), path, "month", epoch_month(F.col("date")), cluster=["store_id", "date", "id"])
     return spark.read.parquet(path)
 
 
@@ -97,9 +97,6 @@ def sampled_state_share(spark: SparkSession, data_dir: str, percent: float = 1.0
 # ---- reference SQL ------------------------------------------------------------------------------
 
 _DAY = "(DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER))"
-_COLS = ["__index_level_0__", "date", "value", "cat_id", "dept_id", "id", "item_id", "state_id", "store_id", "d"]
-_SAMPLE = ("WHERE ('0x' || substr(md5(concat_ws(chr(1), '27', " + ", ".join(_COLS) + ")), 1, 8))::BIGINT "
-           "/ 4294967296.0 < 0.01")
 
 PARQUET_SCAN_SQL = (f"SELECT __index_level_0__ AS index_level, cat_id AS category, {_DAY} AS sale_date, dept_id, id, "
                     "item_id, state_id, store_id, value FROM unit_sales_daily")
@@ -109,8 +106,5 @@ STORE_YEAR_SUMMARY_SQL = (f"SELECT store_id, CAST(year({_DAY}) AS INTEGER) AS ye
                           "sum(value) AS units, count(*) AS row_count FROM unit_sales_daily GROUP BY 1, 2")
 CLUSTER_BY_STORE_SQL = "SELECT * FROM unit_sales_daily"
 CLUSTER_BY_MONTH_SQL = f"SELECT *, CAST(month({_DAY}) AS INTEGER) AS month FROM unit_sales_daily"
-ROW_SAMPLE_SQL = f"SELECT * FROM unit_sales_daily {_SAMPLE}"
 STATE_SHARE_SQL = ("SELECT state_id, count(*) AS row_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct "
                    "FROM unit_sales_daily GROUP BY state_id")
-SAMPLED_STATE_SHARE_SQL = ("SELECT state_id, count(*) AS sample_rows, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct "
-                           f"FROM (SELECT * FROM unit_sales_daily {_SAMPLE}) GROUP BY state_id")

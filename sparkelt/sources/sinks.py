@@ -14,7 +14,7 @@ def unload_csv(df: DataFrame, path: str, fmt: CsvFormat = CsvFormat(), *, overwr
     text keeps its spaces. ``overwrite`` replaces the files already in ``path``."""
     (df.write.mode("overwrite" if overwrite else "errorifexists")
      .option("header", True).option("sep", fmt.sep).option("quote", fmt.quote).option("escape", fmt.quote)
-     .option("nullValue", "").option("emptyValue", fmt.quote * 2)
+     .option("lineSep", "\n").option("nullValue", "").option("emptyValue", fmt.quote * 2)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -25,5 +25,6 @@ def read_csv_export(spark: SparkSession, path: str, table: TableSpec, fmt: CsvFo
     a text of one NUL character comes back as null."""
     return (spark.read.schema(table.ddl()).option("header", True).option("multiLine", True).option("mode", "FAILFAST")
             .option("sep", fmt.sep).option("quote", fmt.quote).option("escape", fmt.quote)
+            .option("lineSep", "\n")  # given, or a field's first line break would be taken for it
             .option("nullValue", "\0").option("emptyValue", "")  # apart, so that empty text is not null
             .csv(path))

@@ -43,6 +43,15 @@ def test_partitioned_layout_prunes_months(spark, scratch):
     assert {r[0].split("month=")[1].split("/")[0] for r in q.select(F.input_file_name()).distinct().collect()} == {"11"}
 
 
+def test_a_dominant_month_and_store_is_written_by_several_tasks(spark, scratch):
+    hot = spark.range(20_000).select(F.lit(1).alias("month_no"), F.lit("S1").alias("store_id"), "id")
+    rest = spark.range(2_000).select((2 + F.col("id") % 11).cast("int").alias("month_no"), F.lit("S2").alias("store_id"), "id")
+    write_partitioned(hot.unionByName(rest), f"{scratch}/d", "month", F.col("month_no"), cluster=["store_id", "id"], files=8)
+    back = spark.read.parquet(f"{scratch}/d")
+    rows = back.where("month = 1").groupBy(F.input_file_name()).count().collect()
+    assert len(rows) >= 6 and max(row["count"] for row in rows) < 5_000 and back.count() == 22_000
+
+
 def test_row_sample_repeats_under_any_partitioning(spark):
     df = _data(spark)
     a = {tuple(r) for r in sample_rows(df.repartition(3), 5.0, 7).collect()}

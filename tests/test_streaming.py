@@ -6,14 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from sparkelt.operators.changes import snapshot
 from sparkelt.plans.employees import EMPLOYEES, EMPLOYEES_CSV
 from sparkelt.plans.items import ATTRS, ITEMS, ITEMS_CSV, KEYS
 from sparkelt.streaming import batches
 from sparkelt.streaming.chain import copy_new_rows
 from sparkelt.operators.history import ChangeLog
 from sparkelt.operators.summary import SummarySpec, refresh_from_log, summarize
-from sparkelt.streaming.changes import consume, log_stream, sync_target
+from sparkelt.streaming.changes import consume, log_stream, register, stored_positions, sync_target, synced_rows
 from sparkelt.streaming.dimensions import current_dimension, maintain_scd2, merge_batch
 from sparkelt.streaming.ingest import IngestTarget, backfill, ingest, load_batch
 
@@ -117,15 +116,8 @@ def test_sync_runs_only_on_new_versions_and_matches_the_log(spark, scratch):
     log = _log(spark, rows)
     log.where("_version <= 1").write.partitionBy("_version").parquet(f"{scratch}/log")
 
-    def apply(state, events):
-        new = snapshot(events, F.lit(1 << 40))
-        gone = events.select("_row_id").distinct()
-        if state is None:
-            return new
-        return state.join(gone, "_row_id", "left_anti").unionByName(new)
-
     def run():
-        sync_target(spark, log_stream(spark, f"{scratch}/log"), apply, f"{scratch}/t", f"{scratch}/runs",
+        sync_target(spark, log_stream(spark, f"{scratch}/log"), products, f"{scratch}/t", f"{scratch}/runs",
                     f"{scratch}/ck").awaitTermination()
 
     run()
@@ -133,12 +125,35 @@ def test_sync_runs_only_on_new_versions_and_matches_the_log(spark, scratch):
     assert len(batches.batches(spark, f"{scratch}/runs")) == 1
     log.where("_version > 1").write.mode("append").partitionBy("_version").parquet(f"{scratch}/log")
     run()
-    state = {r["_row_id"]: r["product"] for r in batches.latest(spark, f"{scratch}/t").collect()}
-    assert state == {1: "a2", 3: "c"} and len(batches.batches(spark, f"{scratch}/runs")) == 2
+    assert synced(spark, scratch) == {1: "a2", 3: "c"} and len(batches.batches(spark, f"{scratch}/runs")) == 2
     # a copy of the first version that arrives late changes nothing
     log.where("_version = 1").write.mode("append").partitionBy("_version").parquet(f"{scratch}/log")
     run()
-    assert {r["_row_id"]: r["product"] for r in batches.latest(spark, f"{scratch}/t").collect()} == state
+    assert synced(spark, scratch) == {1: "a2", 3: "c"}
+
+
+def products(images):
+    return images.select("_row_id", "_order", F.col("_new").isNotNull().alias("_live"), F.col("_new.product").alias("product"))
+
+
+def synced(spark, scratch):
+    return {r["_row_id"]: r["product"] for r in synced_rows(spark, f"{scratch}/t", f"{scratch}/runs").collect()}
+
+
+def test_sync_applies_versions_in_any_order_and_rewrites_only_touched_buckets(spark, scratch):
+    rows = [(r, 1, "INSERT", False, f"p{r}") for r in range(1, 30)] + [
+        (1, 2, "DELETE", True, "p1"), (1, 2, "INSERT", True, "q1"), (2, 3, "DELETE", False, "p2"), (40, 4, "INSERT", False, "new"),
+        (3, 4, "DELETE", False, "p3"), (3, 5, "INSERT", False, "back"), (1, 6, "DELETE", True, "q1"), (1, 6, "INSERT", True, "r1")]
+    log = _log(spark, rows)
+    for version in (6, 3, 1, 5, 2, 4):
+        log.where(F.col("_version") == version).write.mode("append").partitionBy("_version").parquet(f"{scratch}/log")
+        sync_target(spark, log_stream(spark, f"{scratch}/log"), products, f"{scratch}/t", f"{scratch}/runs", f"{scratch}/ck",
+                    buckets=16).awaitTermination()
+    assert synced(spark, scratch) == {r["_row_id"]: r["product"] for r in ChangeLog(log).snapshot(6).collect()}
+    runs = {r["first_version"]: r["buckets"] for r in batches.read_all(spark, f"{scratch}/runs").collect()}
+    assert len(runs) == 6 and len(runs[3]) == 1 and len(runs[4]) <= 2 and len(runs[1]) > 8
+    last = batches.batches(spark, f"{scratch}/t")[-1]
+    assert len([name for name in os.listdir(batches.batch_path(f"{scratch}/t", last)) if name.startswith("bucket=")]) == len(runs[4])
 
 
 def test_summary_refresh_does_not_trust_delete_images(spark):
@@ -160,6 +175,9 @@ def test_consumers_keep_their_own_positions(spark, scratch):
     assert (a1, a1_again, b1) == (2, 2, 1)
     assert [(r["_row_id"], r["_action"]) for r in a2] == [(1, "DELETE")]
     assert batches.read_all(spark, f"{scratch}/sink").count() == 4
+    register(spark, "C", f"{scratch}/pos")
+    positions = stored_positions(spark, f"{scratch}/pos")
+    assert dict(map(tuple, positions.collect())) == {"A": 3, "B": 3, "C": 0}
 
 
 def test_enriched_inserts_append_once_across_restarts(spark, scratch):
@@ -169,7 +187,7 @@ def test_enriched_inserts_append_once_across_restarts(spark, scratch):
     log.where("_version = 1").write.mode("append").parquet(f"{scratch}/log")
 
     def enrich(df):
-        return df.select("_row_id", "product")
+        return df.select("_row_id", "_version", "product")
 
     def run():
         enrich_inserts(spark, log_stream(spark, f"{scratch}/log"), enrich, f"{scratch}/t", f"{scratch}/ck").awaitTermination()
@@ -179,8 +197,11 @@ def test_enriched_inserts_append_once_across_restarts(spark, scratch):
     log.where("_version = 2 OR (_row_id = 1 AND _version = 1)").write.mode("append").parquet(f"{scratch}/log")
     run()
     run()
+    # row 1 was deleted meanwhile and is inserted again
+    _log(spark, [(1, 4, "INSERT", False, "again")]).write.mode("append").parquet(f"{scratch}/log")
+    run()
     got = sorted(tuple(r) for r in batches.read_all(spark, f"{scratch}/t").collect())
-    assert got == [(1, "a"), (2, "b")]
+    assert got == [(1, 1, "a"), (1, 4, "again"), (2, 1, "b")]
 
 
 def test_streamed_dimension_places_a_late_older_file_by_its_time(spark, scratch):
