@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import committed
@@ -111,6 +111,21 @@ def undo(log: ChangeLog, bad_version: int, current: int) -> DataFrame:
     return ch.change_rows(pairs, "_old", "_new", payload)
 
 
+def row_history(log: DataFrame) -> DataFrame:
+    """The log as a table with validity periods: ``_row_id, valid_from, valid_to`` (null while it lasts) and
+    the image that held from one version until before the other. ``valid_from <= v and (valid_to is null or
+    valid_to > v)`` is the state after version v. Updates that change nothing start no new row."""
+    payload = ch.payload_of(log)
+    image = F.when(F.col("_action") == ch.INSERT, F.struct(*payload))
+    states = log.repartition("_row_id").groupBy("_row_id", "_version").agg(F.max_by(F.struct(image.alias("image")), ch.event_order()).alias("_state"))
+    states = states.select("_row_id", "_version", F.col("_state.image").alias("_image"))
+    by_version = Window.partitionBy("_row_id").orderBy("_version")
+    changed = ~F.col("_image").eqNullSafe(F.lag("_image").over(by_version))
+    turns = states.withColumn("_changed", changed).where("_changed")
+    return (turns.withColumn("valid_to", F.lead("_version").over(by_version)).where("_image is not null")
+            .select("_row_id", F.col("_version").alias("valid_from"), "valid_to", "_image.*"))
+
+
 def branch(parent: ChangeLog, at_version: int, own: DataFrame | None = None) -> ChangeLog:
     """A branch: the parent's log up to ``at_version`` plus the branch's own changes. Nothing of
     the parent is copied or changed."""

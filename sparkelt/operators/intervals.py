@@ -1,10 +1,10 @@
-"""Joins of overlapping time intervals, and costs split by the time used within them."""
+"""Joins of overlapping time intervals, costs split by the time used within them, and runs of intervals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import elapsed_seconds
@@ -52,3 +52,46 @@ def split_cost(metered: DataFrame, used: DataFrame, resource: str, span: tuple[s
     idle = (priced.where(F.col("_total").isNull()).agg(F.sum("_cost").alias("cost"), F.count("*").alias("n")).where("n > 0")
             .select(F.lit(None).cast("string").alias("payer"), "cost", F.lit(0.0).alias("seconds")))
     return charged.unionByName(idle)
+
+
+def running_periods(used: DataFrame, resource: str, span: tuple[str, str], idle_seconds: int) -> DataFrame:
+    """When a resource runs if its first use starts it and it stops ``idle_seconds`` after the last use has
+    ended: ``resource, started_at, stopped_at, uses, busy_seconds``. A use that starts at the moment of
+    stopping extends the period; one that ends before it starts takes no time. Null resources are left out.
+
+    A use needs to know only the latest end and the latest period start before it. Both are found within
+    its day, and carried over from earlier days in a table with a row per resource and day, so a resource
+    with most of the uses is worked on by as many tasks as it has days.
+    """
+    runs = used.where(F.col(resource).isNotNull()).select(
+        resource, F.col(span[0]).alias("_start"), F.greatest(*span).alias("_end"), F.to_date(span[0]).alias("_day"))
+    day = Window.partitionBy(resource, "_day").orderBy("_start", "_end")
+    earlier_days = Window.partitionBy(resource).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(rows: DataFrame, value: str, name: str) -> DataFrame:
+        """``rows`` with the greatest ``value`` of the resource's earlier days."""
+        days = rows.groupBy(resource, "_day").agg(F.max(value).alias("_most"))
+        days = stored(days.select(resource, "_day", F.max("_most").over(earlier_days).alias(name)), "carried")
+        return rows.join(days, [resource, "_day"])
+
+    runs = carried(runs, "_end", "_carried")
+    before = F.greatest("_carried", F.max("_end").over(day.rowsBetween(Window.unboundedPreceding, -1)))
+    stops = F.col("_before") + F.make_dt_interval(secs=F.lit(idle_seconds))
+    runs = runs.withColumn("_before", before).withColumn("_opens", F.when(F.col("_before").isNull() | (F.col("_start") > stops), F.col("_start")))
+    runs = carried(stored(runs.drop("_carried"), "running_periods"), "_opens", "_opened")
+    opened = F.greatest("_opened", F.max("_opens").over(day.rowsBetween(Window.unboundedPreceding, 0)))
+    new_time = F.greatest(elapsed_seconds(F.greatest("_start", F.col("_before")), F.col("_end")), F.lit(0))
+    periods = runs.select(resource, opened.alias("started_at"), "_end", new_time.alias("_busy")).groupBy(resource, "started_at")
+    return periods.agg((F.max("_end") + F.make_dt_interval(secs=F.lit(idle_seconds))).alias("stopped_at"),
+                       F.count("*").alias("uses"), F.sum("_busy").cast("double").alias("busy_seconds"))
+
+
+def merged(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The intervals of each key with overlapping and touching ones made one; a null end never ends."""
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    never = F.lit("9999-12-31").cast("timestamp_ntz")
+    rows = spans.select(*keys, start, F.coalesce(end, never).alias(end)).distinct()
+    before = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opened = rows.withColumn("_opens", F.when(before.isNull() | (F.col(start) > before), F.col(start)))
+    first = F.max("_opens").over(by_start.rangeBetween(Window.unboundedPreceding, 0))
+    return opened.withColumn("_first", first).groupBy(*keys, F.col("_first").alias(start)).agg(F.nullif(F.max(end), never).alias(end))

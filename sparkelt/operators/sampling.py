@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import stored
+
 UNIT = float(1 << 53)  # the upper 53 bits of a 64-bit hash, scaled to [0, 1)
 
 
@@ -37,3 +39,16 @@ def group_share(df: DataFrame, keys: Sequence[str], count_name: str = "row_count
     counts = df.groupBy(*keys).agg(F.count("*").alias(count_name))
     total = F.sum(count_name).over(Window.partitionBy())
     return counts.withColumn(share_name, F.lit(100.0) * F.col(count_name) / total)
+
+
+def linked_sample(root: DataFrame, key: str, percent: float, seed: int, links: Sequence[tuple[DataFrame, str, str]]) -> list[DataFrame]:
+    """A sample of ``root`` by its key, and of every linked table the rows that belong to it: each of
+    ``links`` is a table, its column that refers to the table before it, and its own key. Each table is
+    stored, and only the keys of one decide about the next, so joins on the samples find what joins on the
+    full tables would."""
+    tables = [stored(sample_rows(root, percent, seed, [key]), "linked_sample")]
+    for table, reference, own_key in links:
+        parents = tables[-1].select(F.col(key).alias(reference)).distinct()
+        tables.append(stored(table.join(parents, reference, "left_semi").select(*table.columns), "linked_sample"))
+        key = own_key
+    return tables

@@ -20,7 +20,7 @@ from ..operators import changes as ch
 from ..operators.history import ChangeLog, expire, open_retained, record_cutoff
 from ..operators.history import branch as branch_log
 from ..operators.history import restore as restore_changes
-from ..operators.history import undo
+from ..operators.history import row_history, undo
 from ..operators.merge import When, delete, merge, merge_conflicts, truncate, update
 from ..operators.summary import SummarySpec, refresh_from_log, summarize
 from ..tables import read_table
@@ -228,6 +228,13 @@ def log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.log_faults(change_log(spark, data_dir).frame)
 
 
+def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log as a stored history with validity periods, so that a past state is a plain filter."""
+    path = table_path(new_workspace(spark, "retail_row_history"), "retail_history")
+    row_history(change_log(spark, data_dir).frame).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def branch(spark: SparkSession, data_dir: str, at_version: int = 300) -> DataFrame:
     """Branch at SNAP(300), delete store 7 on it, branch again and zero every amount there."""
     parent = change_log(spark, data_dir)
@@ -475,3 +482,10 @@ LOG_AUDIT_SQL = (
 CONSUMER_LAG_SQL = " UNION ALL ".join(
     f"SELECT '{consumer}' AS consumer, CAST({position} AS BIGINT) AS position, {_LAST} AS latest_version, "
     f"(SELECT count(*) FROM {net_sql(position, _LAST)}) AS unread_rows" for consumer, position in (("A", "250"), ("B", "0"), ("C", _LAST)))
+_STATE = "struct_pack(" + ", ".join(f"{c} := {c}" for c in PAYLOAD) + ")"
+ROW_HISTORY_SQL = (
+    f"WITH states AS (SELECT _row_id, _version, CASE WHEN _action = 'INSERT' THEN {_STATE} END AS image FROM retail_changes "
+    f"QUALIFY row_number() OVER (PARTITION BY _row_id, _version ORDER BY {_AR} DESC) = 1), "
+    "turns AS (SELECT * FROM states QUALIFY image IS DISTINCT FROM lag(image) OVER (PARTITION BY _row_id ORDER BY _version)) "
+    f"SELECT _row_id, valid_from, valid_to, {', '.join(f'image.{c} AS {c}' for c in PAYLOAD)} FROM (SELECT _row_id, _version AS valid_from, "
+    "lead(_version) OVER (PARTITION BY _row_id ORDER BY _version) AS valid_to, image FROM turns) WHERE image IS NOT NULL")
