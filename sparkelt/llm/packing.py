@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkelt.llm.common import unused
 from sparkelt.llm.words import slices
 
-_PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
+_PIECES = "array<struct<start: bigint, length: bigint, ids: binary, doc_tokens: bigint>>"
 _CACHED_WORDS = 300_000
-_STOP = re.compile(r"([.,])(?<=[^\W_][.,])(?=[ \n])")
+#: Not after a dotted capital I: its dot becomes a character of its own, which the tokenizer joins to the stop.
+_STOP = re.compile("([.,])(?<=[^\\W_\u0130][.,])(?=[ \\n])")
 #: How byte-level vocabularies write the bytes that are not printable Latin-1 characters.
 _BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 _LATIN = {letter: "".join(chr(_BYTE_LETTERS.get(byte, byte)) for byte in chr(letter).encode()) for letter in range(0x250)}
@@ -106,17 +108,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = 4096,
                 found = []
                 for ids in encoder.encode(values[first:last]):
                     ids, start, parts = ids + end, 0, []
-                    for length in binary_lengths(len(ids) // 4, longest):
-                        parts.append({"start": start, "length": length, "ids": ids[4 * start:4 * (start + length)]})
+                    tokens = len(ids) // 4
+                    for length in binary_lengths(tokens, longest):
+                        parts.append({"start": start, "length": length, "ids": ids[4 * start:4 * (start + length)], "doc_tokens": tokens})
                         start += length
                     found.append(parts)
                 yield pd.Series(found)
 
     made = ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")
     kept = [F.col(f"`{name}`") for name in docs.columns if name != text and name.lower() not in made]
-    cut = docs.select(*kept, F.pandas_udf(pieces, _PIECES)(F.col(text)).alias("_pieces"))
-    names = [name for name in cut.columns if name != "_pieces"]
-    return (cut.select(*names, F.aggregate("_pieces", F.lit(0).cast("long"), lambda total, p: total + p["length"])
-                       .alias("doc_tokens"), F.explode("_pieces").alias("_piece"))
-            .select(*names, "_piece.*", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
-                    F.lit(0).cast("long").alias("offset")))
+    cut = docs.select(*kept, F.explode(F.pandas_udf(pieces, _PIECES)(F.col(text))).alias(unused(docs, "_piece")))
+    return cut.select(*cut.columns[:-1], f"{cut.columns[-1]}.*", F.monotonically_increasing_id().alias("sequence_id"),
+                      F.lit(0).cast("long").alias("offset"))
