@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from sparkelt.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 END_ID = 2
-#: Set your own, secret key before you publish pseudonymised texts.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "change-me")
+#: Equal values get equal pseudonyms under one key. Without a key of your own, every session makes another.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkelt.llm.common import unused
+
 _EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 #: Country codes of one and of two digits; all others have three.
@@ -261,7 +263,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", found: str | Non
     column = F.col(f"`{text}`")
     values = F.regexp_extract_all(column, F.lit(CANDIDATE), F.lit(0))
     relevant = column.rlike(f"[0-9@]|{_SECRET_WORD}")
-    parts, news, olds = "_pieces", "_pseudonyms", "_values"
+    parts, news, olds = (unused(docs, name) for name in ("_pieces", "_pseudonyms", "_values"))
     cut = docs.withColumn(olds, F.when(relevant, values))
     cut = cut.withColumn(news, F.transform(olds, lambda value: pseudonym(value, secret)))
     cut = cut.withColumn(parts, F.when(F.size(olds) > 0, F.split(column, CANDIDATE, -1)))

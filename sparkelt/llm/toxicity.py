@@ -4,13 +4,15 @@ Two zstandard dictionaries are made from labelled texts: one of toxic and one of
 window of text that compresses better with the toxic dictionary than with the ordinary one is
 evidence of toxicity; how many bytes it must save is calibrated on the labelled texts.
 
-Texts are compressed as one 8-byte code per word (a hash of the word's opening), so a dictionary
-match is always a whole word and never an accidental run of letters, and inflected forms of a word
-share their code.
+Texts are compressed whole, as one 8-byte code for every five letters of a word, so a dictionary match is
+never an accidental run of letters, and inflected forms of a word share the code of their stem.
+Punctuation parts words, and so does every character of a script without spaces, which is read with the
+next one.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +22,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkelt.llm.words import hash_words, mix, slices
+from sparkelt.llm.common import stored
+from sparkelt.llm.words import WordBatch, hash_words, mix, slices
 
 _TRAIL = mix(np.arange(7, 9, dtype=np.uint64)).tobytes()
-_MOST = 16
+_THRESHOLDS = range(1, 16)
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+_PAIRS = re.compile(f"({_UNSPACED})(?=({_UNSPACED}))")
+_MARKS = re.compile("[!-/:-@\\[-`{-~\u00a1-\u00bf\u2010-\u205e\u3000-\u303f\uff01-\uff0f]+")
+
+
+def _codes(texts: list[str | None], letters: int) -> WordBatch:
+    """The codes of every text's words, in parts of so many bytes."""
+    plain = [_PAIRS.sub(r"\1\2 ", _MARKS.sub(" ", text or "")) if text and not text.isascii() else _MARKS.sub(" ", text or "")
+             for text in texts]
+    return hash_words(plain, cut=letters)
 
 
 @dataclass(frozen=True)
@@ -35,7 +48,7 @@ class ToxicityModel:
     lead: bytes
     threshold: int = 3
     window: int = 16
-    opening: int = 5
+    letters: int = 5
 
     def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -53,7 +66,7 @@ class ToxicityModel:
         for texts in batches:
             values, most, windows = texts.tolist(), [], []
             for start, end in slices(values):
-                words = hash_words(values[start:end], self.opening)
+                words = _codes(values[start:end], self.letters)
                 codes, bounds = words.hashes.tobytes(), (words.bounds * 8).tolist()
                 for first, last in zip(bounds[:-1], bounds[1:]):
                     best = hits = 0
@@ -61,7 +74,7 @@ class ToxicityModel:
                         window = self.lead + codes[at:min(at + step, last)] + _TRAIL
                         saved = len(ordinary.compress(window)) - len(toxic.compress(window))
                         best, hits = max(best, saved), hits + (saved >= self.threshold)
-                    most.append(min(best, _MOST))
+                    most.append(best)
                     windows.append(hits)
             yield pd.DataFrame({"saved": most, "windows": windows})
 
@@ -77,34 +90,39 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-weight))
 
 
-def _contexts(opening: int):
+def _contexts(letters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = hash_words(batch["text"].tolist(), opening)
-            follows = np.append(words.hashes[1:], np.uint64(0))
-            follows[words.bounds[1:][words.counts > 0] - 1] = 0
-            pairs = pd.DataFrame({"code": words.hashes.view(np.int64), "follows": follows.view(np.int64),
-                                  "toxic": np.repeat(batch["toxic"].to_numpy(), words.counts)})
-            yield pairs.drop_duplicates()
+            texts, toxic = batch["text"].tolist(), batch["toxic"].to_numpy()
+            for start, end in slices(texts):
+                words = _codes(texts[start:end], letters)
+                before = np.append(np.uint64(0), words.hashes)[:-1]
+                before[words.bounds[:-1][words.counts > 0]] = 0
+                pairs = pd.DataFrame({"code": words.hashes.view(np.int64), "before": before.view(np.int64),
+                                      "toxic": np.repeat(toxic[start:end], words.counts)})
+                yield pairs.drop_duplicates()
     return run
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000, least: int = 6,
                    ratio: float = 10.0, ordinary_words: int = 4096) -> ToxicityModel:
-    """Fit the dictionaries and the threshold on at most ``per_class`` labelled texts of each class.
+    """Fit the dictionaries on three quarters of at most ``per_class`` labelled texts of each class, and the
+    threshold on the last quarter.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). A word belongs to the toxic dictionary if it
-    stands before at least ``least`` different words in toxic texts and ``ratio`` times as often
-    there as in ordinary text. Counting different followers instead of occurrences keeps copies of
-    one text from passing for evidence. Without toxic labels nothing scores 0.5 or more.
+    stands after at least ``least`` different words in toxic texts and ``ratio`` times as often
+    there as in ordinary text. Counting different words before it instead of occurrences keeps copies of
+    one text, and the ends of long words, from passing for evidence. Without toxic labels nothing scores 0.5 or more.
     """
     spark = docs.sparkSession
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     shuffled = F.xxhash64("doc_id", F.lit("sample"))
     sample = known.where("toxic = 1").orderBy(shuffled, "doc_id").limit(per_class).unionByName(
         known.where("toxic = 0").orderBy(shuffled, "doc_id").limit(per_class))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    pairs = rows.mapInPandas(_contexts(5), "code long, follows long, toxic int").distinct()
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
+        "text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("last"))
+    pairs = stored(rows.where("not last").select("text", "toxic").mapInPandas(
+        _contexts(ToxicityModel.letters), "code long, before long, toxic int").distinct(), "toxicity")
     counts = pairs.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
     totals = pairs.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     all_toxic, all_ordinary = (totals[0] or 0) + 1, (totals[1] or 0) + 1
@@ -120,11 +138,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 8000, le
     filler[:len(rest)] = rest[:len(filler)]
     model = ToxicityModel(marks.tobytes() + body + lead, filler.tobytes() + body + lead, lead)
     if not len(marks):
-        return ToxicityModel(model.ordinary, model.ordinary, lead, _MOST + 1)
+        return ToxicityModel(model.ordinary, model.ordinary, lead, 1 << 20)
 
-    seen = (rows.select("toxic", model.evidence(F.col("text"))["saved"].alias("saved"))
+    seen = (rows.where("last").select("toxic", model.evidence(F.col("text"))["saved"].alias("saved"))
             .groupBy("saved").agg(F.avg("toxic").alias("share"), F.count("*").alias("n")).collect())
-    best = max(range(1, _MOST), key=lambda least_saved: (
+    best = max(_THRESHOLDS, key=lambda least_saved: (
         sum(r["n"] * (r["share"] if r["saved"] >= least_saved else 1 - r["share"]) for r in seen),
         -abs(least_saved - 3)))
     return ToxicityModel(model.toxic, model.ordinary, lead, best)

@@ -39,7 +39,7 @@ class WordBatch:
         return np.diff(self.bounds)
 
 
-def slices(texts: list[str | None], limit: int = 4 << 20) -> Iterable[tuple[int, int]]:
+def slices(texts: list[str | None], limit: int = 1 << 20) -> Iterable[tuple[int, int]]:
     """Cut a list of texts into runs of about ``limit`` characters (a longer text forms its own)."""
     start, size = 0, 0
     for at, text in enumerate(texts):

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sparkelt.llm import simhash
 from sparkelt.llm.filter_audit import audit_text_filters
+from sparkelt.llm.language_model import score_texts, train_model
 from sparkelt.llm.periodic_runs import find_runs, periodic_runs
+from sparkelt.llm.pseudonyms import pseudonymise
 from sparkelt.llm.simhash import ERRORS, link_fingerprints, simhash_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -186,3 +188,28 @@ def test_empty_tables(spark, docs):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert simhash_components(none).count() == audit_text_filters(none, labels).count() == 0
     assert none.select(periodic_runs(F.col("text"))).count() == 0
+
+
+def test_operators_keep_columns_with_the_names_they_use_themselves(spark):
+    docs = spark.createDataFrame([(1, "call 10.0.3.255", "kept", "x"), (2, None, None, "y")], "doc_id int, text string, _values string, _pieces string")
+    found = pseudonymise(docs, "key")
+    assert found.columns == docs.columns and sorted(row["_values"] or "" for row in found.collect()) == ["", "kept"]
+    clash = docs.select("doc_id", "text", F.lit(1).alias("n_tokens"), F.lit(2).alias("Score"))
+    scored = score_texts(clash, train_model(clash))
+    assert len({name.lower() for name in scored.columns}) == len(scored.columns) and scored.count() == 2
+
+
+def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
+    import corpus_pipeline
+
+    texts = [prose(i, 60) for i in range(30)] + [prose(1, 60), prose(2, 60) + " end", None, ""]
+    docs = spark.createDataFrame([(i, text, "en", "s", 1) for i, text in enumerate(texts)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        kept = {row.doc_id for row in left.collect()}
+        assert kept == set(range(34)) - {"exact dedup": {1, 32}, "near duplicates": {1, 2, 32}}.get(name, set()), name
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {row.doc_id for row in packed.select("doc_id").distinct().collect()} == set(range(34)) - {1, 2, 32}

@@ -227,6 +227,24 @@ def test_licences(spark):
     assert all(row.family == "mit" and row.paragraph == 1 for row in found if row.confirmed)
 
 
+def test_licence_texts_that_are_not_templates(spark):
+    # usual headers as they stand in source files, wrapped and commented
+    texts = {
+        "lgpl": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; version 2.1.",
+        "agpl": "# You can redistribute this server and/or modify\n# it under the terms of the GNU Affero General Public License, version 3.",
+        "gpl": "// It may be redistributed and modified under the terms of the\n// GNU General Public License, version 2 or later.",
+        "isc": " * Permission to use, copy, modify, and distribute this software for any\n * purpose with or without fee is hereby granted, provided that the above\n * copyright notice appears in all copies.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated files (the \"Software\"), to deal in\nthe Software without restriction.",
+        "public domain": "This software was released into the public domain; anyone is free to copy, modify, publish or use it.",
+        "apache": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License."}
+    ordinary = [(i, prose(i, 300).replace(" ", ".\n", 3)) for i in range(100)]
+    docs = spark.createDataFrame(ordinary + [(1000 + i, f"{prose(i)}.\n{text}\n") for i, text in enumerate(texts.values())], "doc_id int, text string")
+    model = train_licences(spark.createDataFrame(ordinary, "doc_id int, text string"), variants=20)
+    found = {row.doc_id - 1000: row for row in scan_licences(docs, model).collect()}
+    assert {at: found[at].family if at in found else None for at in range(len(texts))} == dict(enumerate(texts))
+    assert all(row.paragraph == 1 for row in found.values()) and min(found) >= 0
+
+
 def test_conversations_follow_quotes(spark):
     # invented mails
     rows = [(1, 10, "a", "Shall we meet on Monday?\nBring the plan."), (1, 20, "b", "Monday is fine.\n> Shall we meet on Monday?"),
