@@ -63,7 +63,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
 
 
 def test_block_sample_filters_the_scan_to_the_chosen_files(spark, small_dir):
-    df = orders.block_sample(spark, small_dir)
+    df = orders.block_sample(spark, small_dir, percent=60.0)  # so that this small stage has chosen files
     lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
     at = [i for i, line in enumerate(lines) if "Relation" in line and "line_number" in line and "line#" in line][0]
     above = lines[at - 1]
