@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkelt.llm.common import stored, text_key
 from sparkelt.llm.components import components
+from sparkelt.llm.link_counts import link_counts
 from sparkelt.llm.words import hash_words, mix, shingles, slices
 
 _SAMPLES = 128
@@ -140,10 +141,11 @@ def _blocks(rows: DataFrame, size: int) -> Column:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.99,
-                    bucket: int = 32, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+                    bucket: int = 32, text: str = "text", doc_id: str = "doc_id", count_links: bool = True) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``class_id`` (the largest id among the texts
-    that are connected by links), ``class_size`` (rows), ``links`` (links found to other texts;
-    links that add no connection are not counted), ``kept`` (one row of each class) and ``text_key``.
+    that are connected by links), ``class_size`` (rows), ``links`` (the number of different texts
+    that this one is a near duplicate of), ``kept`` (one row of each class) and ``text_key``.
+    Without ``count_links``, which compares all texts of a class, ``links`` is left out.
 
     Copies of a text share its class and links. Null and empty texts have no shingles and equal
     only each other; a text with fewer than ``size`` words has one shingle of all its words.
@@ -196,14 +198,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
         links = stored(links.unionByName(more).distinct(), "near_duplicates")
         classes = stored(components(links), "near_duplicates")
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    known = (texts.select("id", "text_key").join(classes, "id", "left").join(ends, "id", "left")
-             .select("text_key", F.coalesce("root", "id").alias("root"), F.coalesce("links", F.lit(0).cast("long")).alias("links")))
+    known = texts.select("id", "text_key").join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    counted = []
+    if count_links:
+        known = known.join(link_counts(classes, sets, similarity), "id", "left").fillna(0, ["links"])
+        counted = ["links"]
+    known = known.select("text_key", "root", *counted)
     all_rows = stored(plain.select("doc_id", "text_key", F.monotonically_increasing_id().alias("row")).join(known, "text_key"),
                       "near_duplicates")
     sizes = all_rows.groupBy("root").agg(F.count("*").alias("class_size"), F.max(F.struct("doc_id", "row")).alias("keep"))
     return all_rows.join(sizes, "root").select(
-        "doc_id", F.col("keep.doc_id").alias("class_id"), "class_size", "links",
+        "doc_id", F.col("keep.doc_id").alias("class_id"), "class_size", *counted,
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_key")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkelt.llm import edit_fingerprints, language_model, packing, pieces, pseudonyms, toxicity
+from sparkelt.llm import edit_fingerprints, language_model, link_counts, packing, pieces, pseudonyms, toxicity
 from sparkelt.llm.components import components
 from sparkelt.llm.conversations import build_conversations
 from sparkelt.llm.exact_duplicates import drop_duplicates, duplicate_groups
@@ -68,6 +68,38 @@ def test_near_duplicates_equal_brute_force(docs):
                 one, two = sets[by_id[a]], sets[by_id[b]]
                 alike = len(one & two) / len(one | two) >= 0.8
                 assert (found[a].class_id == found[b].class_id) == alike, (by_id[a][:50], by_id[b][:50])
+    for a, text in by_id.items():
+        one = sets[text]
+        others = [two for other, two in sets.items() if other != text]
+        assert found[a].links == sum(len(one & two) / len(one | two) >= 0.8 for two in others), text[:50]
+
+
+def test_links_of_a_class_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(link_counts, "_BLOCK", 40_000)
+    base = prose(7, 120).split()
+    texts = [" ".join([f"new{i}" if at in (i, i + 3) else word for at, word in enumerate(base)]) for i in range(100)]
+    texts += [text.upper() for text in texts[:9]] + [" ".join(base)]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (text.lower().split() for text in texts)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert len({row.class_id for row in found}) == 1
+    for row in found:
+        one = sets[row.doc_id]
+        assert row.links == sum(len(one & two) / len(one | two) >= 0.8 for two in sets) - 1
+
+
+def test_shared_shingles_in_several_parts(monkeypatch):
+    monkeypatch.setattr(link_counts, "_COLUMNS", 7)
+    pick = np.random.default_rng(1)
+    sets = [np.unique(pick.integers(0, 90, n)).astype(np.uint64) for n in (1, 5, 40, 80, 200, 30)]
+    found = link_counts.shared_shingles(sets[:4], sets[3:])
+    assert found.tolist() == [[len(set(a.tolist()) & set(b.tolist())) for b in sets[3:]] for a in sets[:4]]
+
+
+def test_five_texts_that_are_all_alike_have_four_links_each(spark):
+    base = prose(8, 100)
+    docs = spark.createDataFrame([(i, f"{base} end{i}") for i in range(5)] + [(5, f"{base} end0")], "doc_id bigint, text string")
+    assert [row.links for row in near_duplicates(docs).collect()] == [4] * 6
+    assert "links" not in near_duplicates(docs, count_links=False).columns
 
 
 def test_large_group_of_near_copies_is_one_class(spark):
