@@ -35,7 +35,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document for each class of near duplicates."""
-    return keep_texts(docs, near_duplicates(docs).where("kept"))
+    return keep_texts(docs, near_duplicates(docs, count_links=False).where("kept"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
