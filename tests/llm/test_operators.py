@@ -225,6 +225,16 @@ def test_toxicity_finds_held_out_texts(spark):
     assert toxicity.train_toxicity(table, table.where("false").select("doc_id", "toxic")).threshold > 16
 
 
+def test_language_model_weights_grow_with_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_LEAST_ROWS", 2)
+    table = spark.createDataFrame([(i, prose(i, 80)) for i in range(40)], "doc_id bigint, text string")
+    few, many = (language_model.train_model(table.where(F.col("doc_id") < n)) for n in (1, 40))
+    for model in (few, many):
+        assert len(model.weights) == 4 * int(model.distinct ** 0.5)
+    assert len(many.weights) > 2 * len(few.weights)
+    assert language_model.score_texts(table, few).where("isnan(score) or score >= 0").count() == 0
+
+
 def test_language_model_counts_and_gain(spark):
     texts = [" ".join(f"{w}{i % 2}" for w in random.Random(i).choices(VOCABULARY, k=80)) for i in range(200)] + [None, "new WORD"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
