@@ -164,6 +164,17 @@ def test_pieces_equal_sentencepiece_and_decode_back(docs, spark):
         w: [i for i in (model.encode(w[1:]) if w[0] == "▁" else model.encode("\n" + w)[2:])] for w in ("▁thing", "▁reading", "tion", "▁unbelievable,")}
 
 
+def test_decoding_needs_no_python_process_of_its_own(spark):
+    import sentencepiece
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    lists = [[0, 5000], [5000, 0], [1, 2, 5000], [28705, 12014], [229, 5000], [68, 5000], [], model.encode("  two \U00013000 é\x07")]
+    found = pieces.decode(spark.createDataFrame([(ids,) for ids in lists], "pieces array<int>"), path)
+    assert all(row.decoded == model.decode(row.pieces) for row in found.collect())
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = "call +1 (658) 555-4270 or ann.b7@mail.example, card 4524132264652876, ip 10.0.3.255, born 1999-02-28; 2024-13-45 1234567890123456"
