@@ -1,10 +1,34 @@
-"""Size estimates that decide how many files a layout gets."""
+"""Size estimates that decide how many tasks and files share a frame's rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
 
 def planned_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of a frame (no job runs)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def row_bytes(df: DataFrame) -> tuple[int, int]:
+    """The number of rows and their bytes in memory, both measured in one pass. Repeated values make a file
+    many times smaller than the rows that a sort or an aggregation holds."""
+    fixed = 16 + 8 * len(df.columns)
+    sizes = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.octet_length(df[field.name]))
+        elif not isinstance(field.dataType, NumericType):
+            sizes.append(F.octet_length(df[field.name].cast("string")))
+    width = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(fixed).cast("bigint"))
+    rows, size = df.agg(F.count("*"), F.sum(width)).first()
+    return rows, size or 0
+
+
+def tasks_for(size: int, task_bytes: int, least: int = 1) -> int:
+    """How many tasks share ``size`` bytes of rows so that each holds about ``task_bytes``."""
+    return max(least, math.ceil(size / task_bytes))

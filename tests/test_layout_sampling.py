@@ -52,6 +52,26 @@ def test_a_dominant_month_and_store_is_written_by_several_tasks(spark, scratch):
     assert len(rows) >= 6 and max(row["count"] for row in rows) < 5_000 and back.count() == 22_000
 
 
+def _repetitive(spark, scratch, n=60_000):
+    """A stored table whose file is many times smaller than its rows in memory."""
+    rows = spark.range(n, numPartitions=1).select(
+        (F.col("id") % 12 + 1).cast("int").alias("month_no"), (F.col("id") % 100).alias("date"),
+        F.format_string("store %d, one of a chain with a long name", F.col("id") % 3).alias("store_id"), "id")
+    rows.write.parquet(f"{scratch}/repetitive")
+    return spark.read.parquet(f"{scratch}/repetitive")
+
+
+def _rows_per_file(spark, path):
+    return [row["count"] for row in spark.read.parquet(path).groupBy(F.spark_partition_id(), F.input_file_name()).count().collect()]
+
+
+def test_month_layout_gets_as_many_tasks_as_its_rows_need(spark, scratch):
+    df = _repetitive(spark, scratch)
+    write_partitioned(df, f"{scratch}/p", "month", F.col("month_no"), cluster=["store_id", "id"], target_bytes=200_000)
+    counts = _rows_per_file(spark, f"{scratch}/p")
+    assert sum(counts) == 60_000 and max(counts) < 4_000
+
+
 def test_row_sample_repeats_under_any_partitioning(spark):
     df = _data(spark)
     a = {tuple(r) for r in sample_rows(df.repartition(3), 5.0, 7).collect()}
