@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..partitioning import planned_bytes, row_bytes, tasks_for
+from ..partitioning import row_bytes, tasks_for
 from ..workspace import stored
 
 #: Of rows in memory, where the write sorts them; files are smaller.
@@ -33,13 +33,12 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], *, spread_by:
     over the keys (partial aggregation, a row per key value); at most ``bytes / target_bytes`` key
     values can be that large, so the list of hot keys is bounded and broadcast.
     """
-    size = planned_bytes(df)
+    total, size = row_bytes(df)
     n = files or tasks_for(size, target_bytes, MIN_FILES)
     columns = df.columns
     ordered: list[Column] = [F.col(k) for k in keys]
     if spread_by:
         counts = stored(df.groupBy(*keys).agg(F.count("*").alias("_n")), "key_counts")
-        total = counts.agg(F.sum("_n")).collect()[0][0] or 0
         per_file = max(1, math.ceil(total * target_bytes / max(size, 1)))
         hot = counts.where(F.col("_n") > per_file).select(*keys, F.lit(True).alias("_hot"))
         df = df.join(F.broadcast(hot), list(keys), "left")

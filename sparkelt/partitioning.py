@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a frame (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def row_bytes(df: DataFrame) -> tuple[int, int]:
     """The number of rows and their bytes in memory, both measured in one pass. Repeated values make a file
     many times smaller than the rows that a sort or an aggregation holds."""

@@ -72,6 +72,13 @@ def test_month_layout_gets_as_many_tasks_as_its_rows_need(spark, scratch):
     assert sum(counts) == 60_000 and max(counts) < 4_000
 
 
+def test_store_layout_gets_as_many_tasks_as_its_rows_need(spark, scratch):
+    df = _repetitive(spark, scratch)
+    write_clustered(df, f"{scratch}/s", ["store_id"], spread_by=["date", "id"], target_bytes=200_000)
+    counts = _rows_per_file(spark, f"{scratch}/s")
+    assert sum(counts) == 60_000 and max(counts) < 6_000
+
+
 def test_row_sample_repeats_under_any_partitioning(spark):
     df = _data(spark)
     a = {tuple(r) for r in sample_rows(df.repartition(3), 5.0, 7).collect()}
