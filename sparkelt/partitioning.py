@@ -27,3 +27,10 @@ def row_bytes(df: DataFrame) -> tuple[int, int]:
 def tasks_for(size: int, task_bytes: int, least: int = 1) -> int:
     """How many tasks share ``size`` bytes of rows so that each holds about ``task_bytes``."""
     return max(least, math.ceil(size / task_bytes))
+
+
+def distinct_rows(df: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
+    """``df`` without repeated rows. Equal rows meet in one of as many tasks as keep each task's rows
+    at about ``task_bytes``, before any task collects different rows."""
+    tasks = tasks_for(row_bytes(df)[1], task_bytes, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *df.columns).dropDuplicates()

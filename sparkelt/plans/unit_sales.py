@@ -14,6 +14,7 @@ from ..functions.dates import epoch_date, epoch_month, epoch_year, utc_now
 from ..operators.layout import write_clustered, write_partitioned
 from ..operators.sampling import group_share, sample_rows
 from ..operators.summary import SummarySpec, summarize
+from ..partitioning import distinct_rows
 from ..sources.parquet import scan_parquet, with_file_metadata
 from ..workspace import new_workspace, table_path
 
@@ -45,9 +46,9 @@ def parquet_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and series per store and day over distinct rows. Duplicates are removed by a
-    shuffle on the whole row (even however hot a store or day is); the totals then aggregate
-    partially before a second, small shuffle by store and day."""
-    distinct = export(spark, data_dir).dropDuplicates()
+    shuffle on the whole row (even however hot a store or day is) into as many tasks as the rows
+    need; the totals then aggregate partially before a second, small shuffle by store and day."""
+    distinct = distinct_rows(export(spark, data_dir))
     return (distinct.withColumn("sale_date", epoch_date(F.col("date")))
             .groupBy("store_id", "sale_date").agg(F.sum("value").alias("units"), F.count("*").alias("series")))
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from sparkelt.operators.layout import write_clustered, write_partitioned
 from sparkelt.operators.sampling import group_share, sample_files, sample_rows
+from sparkelt.partitioning import distinct_rows
 
 
 def _data(spark, n=20000, hot="S0"):
@@ -79,6 +80,14 @@ def test_store_layout_gets_as_many_tasks_as_its_rows_need(spark, scratch):
     assert sum(counts) == 60_000 and max(counts) < 6_000
 
 
+def test_distinct_rows_are_shared_by_as_many_tasks_as_they_need(spark, scratch):
+    df = _repetitive(spark, scratch)
+    nulls = spark.createDataFrame([(None, None, None, None)] * 3, df.schema)
+    found = distinct_rows(df.unionByName(df).unionByName(nulls), task_bytes=200_000)
+    counts = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 60_001 and max(counts) < 4_000
+
+
 def test_row_sample_repeats_under_any_partitioning(spark):
     df = _data(spark)
     a = {tuple(r) for r in sample_rows(df.repartition(3), 5.0, 7).collect()}
