@@ -12,7 +12,7 @@ from sparkelt.llm import edit_fingerprints, language_model, link_counts, packing
 from sparkelt.llm.components import components
 from sparkelt.llm.conversations import build_conversations
 from sparkelt.llm.exact_duplicates import drop_duplicates, duplicate_groups
-from sparkelt.llm.licences import scan_licences, train_licences
+from sparkelt.llm.licences import FAMILIES, scan_licences, train_licences
 from sparkelt.llm.near_duplicates import near_duplicates
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -280,6 +280,12 @@ def test_licences(spark):
     assert all(row.family == "mit" and row.paragraph == 1 for row in found if row.confirmed)
 
 
+def test_licence_model_learns_from_every_paragraph(spark):
+    docs = spark.createDataFrame([(i, prose(i) + ".\n" + prose(i + 500)) for i in range(150)], "doc_id int, text string")
+    model = train_licences(docs, ordinary=50, variants=2)
+    assert model.classifier.summary.predictions.where(F.col("label") == len(FAMILIES)).count() == 300
+
+
 def test_licence_texts_that_are_not_templates(spark):
     # usual headers as they stand in source files, wrapped and commented
     texts = {
